@@ -14,6 +14,7 @@ import os
 import uuid
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +81,17 @@ class HourlyFactTable:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_fact_ddl()}) USING parquet "
             f"PARTITIONED BY (dt) LOCATION '{self.path}'"
         )
-        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        if self._location_exists():
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+
+    def _location_exists(self) -> bool:
+        try:
+            self.spark.read.schema("dt string").parquet(self.path)
+            return True
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
     def stored_hours(self) -> list[str]:
         """Hours that currently have a partition (catalog metadata only)."""
@@ -124,14 +135,17 @@ class HourlyFactTable:
         if emptied:
             empty_cols = ", ".join(f"`{c}`" for c in FACT_COLUMNS if c != "dt")
             empty_view = f"{self.name}_empty"
-            self.spark.table(self.name).select(*FACT_COLUMNS[:-1]).limit(0) \
-                .createOrReplaceTempView(empty_view)
+            self.spark.createDataFrame([], self.spark.table(self.name).select(
+                *FACT_COLUMNS[:-1]).schema).createOrReplaceTempView(empty_view)
             with _static_overwrite(self.spark):
                 for hour in emptied:
                     self.spark.sql(
                         f"INSERT OVERWRITE TABLE {self.name} PARTITION (dt = '{_sql_text(hour)}') "
                         f"SELECT {empty_cols} FROM {empty_view}"
                     )
+                    # The hour's files are gone; drop its now empty entry too.
+                    self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS "
+                                   f"PARTITION (dt = '{_sql_text(hour)}')")
         return written
 
 
