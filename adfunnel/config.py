@@ -64,6 +64,9 @@ class Experiment:
     # Attribution paths whose assignment arrays are consulted for in-app
     # events, in priority order (the attribution-event path is not one).
     assignment_paths: tuple[str, ...] = field(default=("install_imp__", "reeng_imp__"))
+    # When False, an assignment to the test listed twice in one request
+    # counts once (the first listed).
+    count_repeated_assignments: bool = True
 
 
 DEFAULT_EXPERIMENT = Experiment()

@@ -38,9 +38,11 @@ ASSIGNMENTS = "bid_request__ab_test_assignments"
 def experiment_assignments(assignments: Column, exp: Experiment) -> Column:
     """The elements of an assignment array that belong to the experiment.
 
-    NULL and empty arrays give NULL/empty; an element listed twice stays twice.
+    NULL and empty arrays give NULL/empty; an element listed twice stays twice
+    unless ``exp.count_repeated_assignments`` is off, which keeps the first.
     """
-    return F.filter(assignments, lambda a: a.getField("id") == F.lit(exp.test_id))
+    mine = F.filter(assignments, lambda a: a.getField("id") == F.lit(exp.test_id))
+    return mine if exp.count_repeated_assignments else F.slice(mine, 1, 1)
 
 
 def explode_experiment(df: DataFrame, assignments: Column, exp: Experiment,

@@ -16,15 +16,17 @@ equals the union of hour-by-hour runs.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from adfunnel.config import DEFAULT_EXPERIMENT, Experiment
 from adfunnel.operators import aggregates as agg
 from adfunnel.operators import stages
 from adfunnel.operators.joins import lookup
-from adfunnel.schemas import DIMS, FACT_COLUMNS, MEASURES
+from adfunnel.schemas import DIMS, FACT_COLUMNS, LOG_ID_COLUMNS, MEASURES
 from adfunnel.sources.tables import read_log, read_table
 
 
@@ -89,3 +91,27 @@ def hourly_funnel(spark: SparkSession, tables_dir: str, start: str | None = None
         read_table(spark, tables_dir, "campaigns"),
         exp,
     )
+
+
+def earliest_delivery(log: DataFrame, id_column: str) -> DataFrame:
+    """Each id once: the row of its smallest arrival hour. Rows that agree on
+    id and arrival hour are copies, so any one of them stands for all."""
+    first = Window.partitionBy(id_column).orderBy("dt")
+    return log.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def hourly_funnel_deduplicated(spark: SparkSession, tables_dir: str,
+                               exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Hourly funnel over all hours after removing redelivered log rows: each
+    bid, impression, install and event counts once, and an assignment listed
+    twice in a request counts once."""
+    once = replace(exp, count_repeated_assignments=False)
+    logs = {name: earliest_delivery(df, LOG_ID_COLUMNS[name])
+            for name, df in read_logs(spark, tables_dir).items()}
+    return hourly_funnel_from_logs(
+        logs,
+        read_table(spark, tables_dir, "advertisers"),
+        read_table(spark, tables_dir, "apps"),
+        read_table(spark, tables_dir, "campaigns"),
+        once,
+    )
