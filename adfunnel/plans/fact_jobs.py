@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +51,9 @@ def log_hour_bounds(spark: SparkSession, tables_dir: str) -> tuple[str, str] | N
 
     Reads only the ``dt`` column (min/max, answered from column statistics
     where the format keeps them)."""
-    lo, hi = None, None
-    for name in LOG_NAMES:
-        r = read_log(spark, tables_dir, name).agg(F.min("dt"), F.max("dt")).first()
-        if r[0] is not None:
-            lo = r[0] if lo is None else min(lo, r[0])
-            hi = r[1] if hi is None else max(hi, r[1])
+    dts = reduce(DataFrame.unionByName,
+                 [read_log(spark, tables_dir, name).select("dt") for name in LOG_NAMES])
+    lo, hi = dts.agg(F.min("dt"), F.max("dt")).first()
     if lo is None:
         return None
     return lo, next_hour(hi)

@@ -116,22 +116,26 @@ class HourlyFactTable:
     def replace_hours(self, rows: DataFrame, hours: list[str]) -> list[str]:
         """Make the stored rows of each hour in ``hours`` equal ``rows`` of that hour.
 
-        ``rows`` must only hold hours of ``hours``. Returns the hours that now
-        have rows. Hours outside ``hours`` are not touched.
+        Rows of other hours are ignored. Returns the hours that now have
+        rows. Hours outside ``hours`` are not touched.
         """
         wanted = set(hours)
+        stored = wanted.intersection(self.stored_hours())
+        rows = rows.select(*FACT_COLUMNS).where(F.col("dt").isin(*sorted(wanted)))
+        if not stored:
+            # None of the hours is stored yet, so none can need clearing:
+            # write in one pass. One writer per hour keeps one file per hour.
+            with _dynamic_overwrite(self.spark):
+                rows.repartition("dt").write.insertInto(self.name, overwrite=True)
+            return sorted(wanted.intersection(self.stored_hours()))
         # Materialise once in the shared checkpoint folder: the result is read
         # twice (its hours, then the write) and must not be recomputed between.
-        staged = rows.select(*FACT_COLUMNS).checkpoint(eager=True)
+        staged = rows.checkpoint(eager=True)
         written = sorted(r[0] for r in staged.select("dt").distinct().collect())
-        stray = [h for h in written if h not in wanted]
-        if stray:
-            raise ValueError(f"rows for hours outside the request: {stray[:5]}")
         if written:
             with _dynamic_overwrite(self.spark):
-                # One writer per hour keeps one file per hour partition.
                 staged.repartition("dt").write.insertInto(self.name, overwrite=True)
-        emptied = sorted(wanted.intersection(self.stored_hours()) - set(written))
+        emptied = sorted(stored - set(written))
         if emptied:
             empty_cols = ", ".join(f"`{c}`" for c in FACT_COLUMNS if c != "dt")
             empty_view = f"{self.name}_empty"
