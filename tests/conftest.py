@@ -65,7 +65,19 @@ def duck(tables_dir: str, sql: str):
     return cols, cur.fetchall()
 
 
+def _plain(v):
+    """Nested values as plain dicts and lists (Spark gives Rows, DuckDB dicts)."""
+    if hasattr(v, "asDict"):
+        return {k: _plain(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _plain(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple)):
+        return [_plain(x) for x in v]
+    return v
+
+
 def _norm(v):
+    v = _plain(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
@@ -96,6 +108,7 @@ def assert_same_rows(spark_df, duck_cols, duck_rows, rel=1e-9):
                 else:
                     assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (name, g, e)
             else:
+                a, b = _plain(a), _plain(b)
                 if hasattr(a, "isoformat") or hasattr(b, "isoformat"):
                     a, b = str(a)[:10] if a is not None else None, str(b)[:10] if b is not None else None
                 assert a == b, (name, g, e)
