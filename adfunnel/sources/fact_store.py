@@ -124,9 +124,9 @@ class HourlyFactTable:
         rows = rows.select(*FACT_COLUMNS).where(F.col("dt").isin(*sorted(wanted)))
         if not stored:
             # None of the hours is stored yet, so none can need clearing:
-            # write in one pass. One writer per hour keeps one file per hour.
+            # write in one pass.
             with _dynamic_overwrite(self.spark):
-                rows.repartition("dt").write.insertInto(self.name, overwrite=True)
+                _by_hour(rows, len(wanted)).write.insertInto(self.name, overwrite=True)
             return sorted(wanted.intersection(self.stored_hours()))
         # Materialise once in the shared checkpoint folder: the result is read
         # twice (its hours, then the write) and must not be recomputed between.
@@ -134,7 +134,7 @@ class HourlyFactTable:
         written = sorted(r[0] for r in staged.select("dt").distinct().collect())
         if written:
             with _dynamic_overwrite(self.spark):
-                staged.repartition("dt").write.insertInto(self.name, overwrite=True)
+                _by_hour(staged, len(written)).write.insertInto(self.name, overwrite=True)
         emptied = sorted(stored - set(written))
         if emptied:
             empty_cols = ", ".join(f"`{c}`" for c in FACT_COLUMNS if c != "dt")
@@ -153,6 +153,15 @@ class HourlyFactTable:
         return written
 
 
+def _by_hour(rows: DataFrame, hours: int) -> DataFrame:
+    """Each hour goes to exactly one write task, so it lands in one file; up
+    to ``spark.sql.shuffle.partitions`` tasks write hours in parallel. The
+    count is explicit so adaptive execution cannot fold all hours into one
+    writer."""
+    slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(1, min(hours, slots)), "dt")
+
+
 def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
