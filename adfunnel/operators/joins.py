@@ -1,33 +1,87 @@
 """Joins with small dimension tables.
 
-A dimension is broadcast only after its row count has been measured and found
-under a bound; above it the join is left to Spark (sort-merge, or a broadcast
-chosen by adaptive execution from runtime sizes). Dimensions grow with the
-business, so the bound is checked on every run rather than assumed.
+A dimension is broadcast only after its size has been measured -- rows and
+bytes of the columns actually shipped -- and found under a bound; above it
+the join is left to Spark (a shuffle join, or a broadcast chosen by adaptive
+execution from runtime sizes). Dimensions grow with the business, so the
+bound is checked on every run rather than assumed. Several dimensions are
+measured in one job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows of a lookup table small enough to ship to every executor.
+# Largest lookup side shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory bytes of a row: strings by their UTF-8 length,
+    everything else as 8 bytes."""
+    parts = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    return reduce(lambda a, b: a + b, parts, F.lit(16))
+
+
+def measure(dfs: list[DataFrame]) -> list[tuple[int, int]]:
+    """(rows, approximate bytes) of each DataFrame, computed in one job."""
+    tagged = [df.select(F.lit(i).alias("_t"), _row_bytes(df).cast("long").alias("_b"))
+              for i, df in enumerate(dfs)]
+    stats = reduce(DataFrame.unionByName, tagged).groupBy("_t") \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("b")).collect()
+    found = {r["_t"]: (r["n"], r["b"] or 0) for r in stats}
+    return [found.get(i, (0, 0)) for i in range(len(dfs))]
+
+
+def is_bounded(size: tuple[int, int], max_rows: int = DEFAULT_BROADCAST_ROWS,
+               max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    return size[0] <= max_rows and size[1] <= max_bytes
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                         max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it is measured under both bounds."""
+    return F.broadcast(df) if is_bounded(measure([df])[0], max_rows, max_bytes) else df
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Left-join ``columns`` (dimension column -> output name) of ``dim`` by
+    ``key`` (fact column) = ``dim_key`` (dimension column)."""
+
+    dim: DataFrame
+    key: str
+    dim_key: str
+    columns: dict[str, str]
 
+    def right_side(self) -> DataFrame:
+        return self.dim.select(F.col(self.dim_key).alias("_lk_key"),
+                               *[F.col(s).alias(d) for s, d in self.columns.items()])
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
 
+def lookup_all(df: DataFrame, lookups: list[Lookup]) -> DataFrame:
+    """Apply several exact-key lookups; unmatched and NULL keys give NULLs and
+    repeated dimension keys repeat rows. Sizes are measured in one job."""
+    sides = [lk.right_side() for lk in lookups]
+    sizes = measure(sides)
+    out = df
+    for lk, side, size in zip(lookups, sides, sizes):
+        right = F.broadcast(side) if is_bounded(size) else side
+        out = out.join(right, out[lk.key] == right["_lk_key"], "left").drop("_lk_key")
+    return out
 
-def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str, columns: dict[str, str],
-           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left join adding ``columns`` (dim column -> output name) by exact key.
 
-    Unmatched and NULL keys get NULLs. Repeated dimension keys repeat rows.
-    """
-    right = dim.select(F.col(dim_key).alias("_lk_key"),
-                       *[F.col(src).alias(dst) for src, dst in columns.items()])
-    right = broadcast_if_bounded(right, max_rows)
-    return df.join(right, df[key] == right["_lk_key"], "left").drop("_lk_key")
+def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str, columns: dict[str, str]) -> DataFrame:
+    """One exact-key lookup (see ``lookup_all``)."""
+    return lookup_all(df, [Lookup(dim, key, dim_key, columns)])

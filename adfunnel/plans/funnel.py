@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from adfunnel.config import DEFAULT_EXPERIMENT, Experiment
 from adfunnel.operators import aggregates as agg
 from adfunnel.operators import stages
-from adfunnel.operators.joins import lookup
+from adfunnel.operators.joins import Lookup, lookup_all
 from adfunnel.schemas import DIMS, FACT_COLUMNS, LOG_ID_COLUMNS, MEASURES
 from adfunnel.sources.tables import read_log, read_table
 
@@ -57,11 +57,12 @@ def funnel_stage_rows(logs: dict[str, DataFrame], exp: Experiment) -> DataFrame:
 def add_names(df: DataFrame, advertisers: DataFrame, apps: DataFrame,
               campaigns: DataFrame) -> DataFrame:
     """Advertiser, app and campaign names (and the CRM campaign id) by exact id."""
-    out = lookup(df, advertisers, "customer_id", "id", {"company": "customer_name"})
-    out = lookup(out, apps, "dest_app_id", "id", {"display_name": "dest_app_name"})
-    out = lookup(out, campaigns, "campaign_id", "id",
-                 {"display_name": "campaign_name", "salesforce_campaign_id": "salesforce_campaign_id"})
-    return out
+    return lookup_all(df, [
+        Lookup(advertisers, "customer_id", "id", {"company": "customer_name"}),
+        Lookup(apps, "dest_app_id", "id", {"display_name": "dest_app_name"}),
+        Lookup(campaigns, "campaign_id", "id",
+               {"display_name": "campaign_name", "salesforce_campaign_id": "salesforce_campaign_id"}),
+    ])
 
 
 def hourly_funnel_from_logs(logs: dict[str, DataFrame], advertisers: DataFrame, apps: DataFrame,
