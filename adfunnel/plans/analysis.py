@@ -378,8 +378,12 @@ def install_impression_linkage(spark: SparkSession, tables_dir: str,
     inst = inst.select("install_id", "impression__auction_id",
                        first.getField("group").getField("id").alias("ab_test_group_id")) \
         .dropDuplicates(["install_id"])
-    served = read_log(spark, tables_dir, "impression_log").select(
-        F.col("bid__auction_id").alias("_aid")).distinct().withColumn("_linked", F.lit(True))
+    # Only auctions that some install names are looked up among impressions:
+    # a semi join keeps the impression side to those auctions before the
+    # (small) distinct, instead of de-duplicating every served auction.
+    wanted = inst.select(F.col("impression__auction_id").alias("_aid"))
+    served = read_log(spark, tables_dir, "impression_log").select(F.col("bid__auction_id").alias("_aid")) \
+        .join(wanted, "_aid", "left_semi").distinct().withColumn("_linked", F.lit(True))
     j = inst.join(served, inst["impression__auction_id"] == served["_aid"], "left")
     out = j.groupBy("ab_test_group_id").agg(
         F.count(F.lit(1)).alias("installs"), F.count_if(F.col("_linked").isNotNull()).alias("linked"))

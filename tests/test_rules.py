@@ -3,6 +3,9 @@ built by the tests (all values are made up for the test)."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,12 +177,19 @@ def test_bid_estimate_skips_null_rates(spark):
     assert out[0]["is_viewthrough"] == "N/A"
 
 
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def test_plan_has_no_python_udf_or_cartesian(spark, small_dir):
     from adfunnel.plans.funnel import hourly_funnel
     from adfunnel.plans.report import daily_report
 
     for df in [hourly_funnel(spark, small_dir), daily_report(spark, small_dir)]:
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
@@ -188,6 +198,6 @@ def test_hour_range_is_pushed_to_the_scan(spark, small_dir):
     from adfunnel.sources.tables import read_log
 
     df = read_log(spark, small_dir, "impression_log", "2023-08-20T00:00:00Z", "2023-08-21T00:00:00Z")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(df)
     assert "PushedFilters" in plan and "GreaterThanOrEqual(dt" in plan
     assert df.where(F.col("dt") < "2023-08-20").count() == 0
