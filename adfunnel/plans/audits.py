@@ -402,3 +402,25 @@ def log_dt_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from adfunnel.sources.fact_store import new_run_dir
 
     return log_dt_validation(spark, tables_dir, new_run_dir(spark, "quarantine"))
+
+
+
+
+def install_lag_by_arm(spark: SparkSession, tables_dir: str,
+                       exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
+    """Credited installs per arm by whole hours from their impression to the
+    install, to check that installs are credited to the right impression hour
+    and to see how late attribution arrives. Rows count once per assignment
+    to the experiment, like the funnel's install stage."""
+    inst = stages.credited(read_log(spark, tables_dir, "install_log"))
+    rows = stages.explode_experiment(inst, F.col("impression__bid__" + stages.ASSIGNMENTS), exp)
+    lag = F.col("at") - F.col("impression__at")
+    hours = ((lag - F.pmod(lag, F.lit(MS_PER_HOUR))) / F.lit(MS_PER_HOUR)).cast("long")
+    bucket = (F.when(lag.isNull(), F.lit("no_lag")).when(hours < 0, F.lit("negative"))
+              .when(hours == 0, F.lit("0")).when(hours == 1, F.lit("1"))
+              .when(hours < 24, F.lit("2-23")).when(hours < 168, F.lit("24-167"))
+              .otherwise(F.lit("168+")))
+    counted = rows.groupBy(F.col("_assignment.group.id").alias("ab_test_group_id"),
+                           bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("installs"))
+    total = F.sum("installs").over(Window.partitionBy("ab_test_group_id"))
+    return counted.withColumn("share", F.col("installs") / total)

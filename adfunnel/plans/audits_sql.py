@@ -304,3 +304,24 @@ SELECT ab_test_group_id, COUNT(*) AS auction_rows,
                                 ELSE customer_revenue_micros_d7 END), 0) AS BIGINT) AS removed_micros
 FROM ({PER_AUCTION_SQL}) GROUP BY ALL
 """
+
+INSTALL_LAG_BY_ARM_SQL = """
+WITH r AS (
+  SELECT a."group".id AS ab_test_group_id, "at" - impression__at AS lag
+  FROM (SELECT *, UNNEST(list_filter(impression__bid__bid_request__ab_test_assignments,
+                                     lambda x: x.id = 1101)) AS a
+        FROM install_log WHERE is_uncredited = false AND for_reporting = true)
+), b AS (
+  SELECT ab_test_group_id,
+         CASE WHEN lag IS NULL THEN 'no_lag'
+              WHEN floor(lag / 3600000.0) < 0 THEN 'negative'
+              WHEN floor(lag / 3600000.0) = 0 THEN '0'
+              WHEN floor(lag / 3600000.0) = 1 THEN '1'
+              WHEN floor(lag / 3600000.0) < 24 THEN '2-23'
+              WHEN floor(lag / 3600000.0) < 168 THEN '24-167'
+              ELSE '168+' END AS lag_bucket,
+         COUNT(*) AS installs
+  FROM r GROUP BY ALL
+)
+SELECT *, installs / SUM(installs) OVER (PARTITION BY ab_test_group_id) AS share FROM b
+"""

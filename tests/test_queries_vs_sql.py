@@ -37,6 +37,7 @@ CASES = [
     (audits.assignment_anomalies, usql.ASSIGNMENT_ANOMALIES_SQL),
     (audits.spend_arm_agreement, usql.SPEND_ARM_AGREEMENT_SQL),
     (audits.attribution_path_mix, usql.ATTRIBUTION_PATH_MIX_SQL),
+    (audits.install_lag_by_arm, usql.INSTALL_LAG_BY_ARM_SQL),
     (audits.funnel_invariant_violations, usql.FUNNEL_INVARIANT_VIOLATIONS_SQL),
     (analysis.revenue_cap_impact, usql.REVENUE_CAP_IMPACT_SQL),
     (analysis.arm_readout, asql.ARM_READOUT_SQL),
