@@ -70,15 +70,34 @@ class Lookup:
                                *[F.col(s).alias(d) for s, d in self.columns.items()])
 
 
-def lookup_all(df: DataFrame, lookups: list[Lookup]) -> DataFrame:
-    """Apply several exact-key lookups; unmatched and NULL keys give NULLs and
-    repeated dimension keys repeat rows. Sizes are measured in one job."""
-    sides = [lk.right_side() for lk in lookups]
+def lookup_all(df: DataFrame, lookups: list[Lookup], weighted: list[str] | None = None) -> DataFrame:
+    """Apply several exact-key lookups; unmatched and NULL keys give NULLs.
+    Sizes are measured in one job.
+
+    Without ``weighted``, repeated dimension keys repeat rows. With it, each
+    dimension is reduced to its distinct (key, columns) rows with a copy
+    count, and the ``weighted`` columns (sums) are multiplied by the counts:
+    the result equals joining the unaggregated rows and summing afterwards,
+    without repeating rows of ``df``.
+    """
+    sides = []
+    for i, lk in enumerate(lookups):
+        side = lk.right_side()
+        if weighted:
+            side = side.groupBy(*side.columns).agg(F.count(F.lit(1)).alias(f"_lk_n{i}"))
+        sides.append(side)
     sizes = measure(sides)
     out = df
-    for lk, side, size in zip(lookups, sides, sizes):
+    for side, lk, size in zip(sides, lookups, sizes):
         right = F.broadcast(side) if is_bounded(size) else side
         out = out.join(right, out[lk.key] == right["_lk_key"], "left").drop("_lk_key")
+    if weighted:
+        counts = [F.coalesce(F.col(f"_lk_n{i}"), F.lit(1)) for i in range(len(lookups))]
+        factor = reduce(lambda a, b: a * b, counts)
+        types = {f.name: f.dataType for f in df.schema.fields}
+        for c in weighted:
+            out = out.withColumn(c, (F.col(c) * factor).cast(types[c]))
+        out = out.drop(*[f"_lk_n{i}" for i in range(len(lookups))])
     return out
 
 

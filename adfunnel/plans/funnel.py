@@ -56,13 +56,17 @@ def funnel_stage_rows(logs: dict[str, DataFrame], exp: Experiment) -> DataFrame:
 
 def add_names(df: DataFrame, advertisers: DataFrame, apps: DataFrame,
               campaigns: DataFrame) -> DataFrame:
-    """Advertiser, app and campaign names (and the CRM campaign id) by exact id."""
+    """Advertiser, app and campaign names (and the CRM campaign id) by exact id.
+
+    Names are grouping keys of the fact, so a dimension id listed twice with
+    the same name doubles that row's measures, and with two names gives two
+    rows -- as if the logs had been joined before aggregating."""
     return lookup_all(df, [
         Lookup(advertisers, "customer_id", "id", {"company": "customer_name"}),
         Lookup(apps, "dest_app_id", "id", {"display_name": "dest_app_name"}),
         Lookup(campaigns, "campaign_id", "id",
                {"display_name": "campaign_name", "salesforce_campaign_id": "salesforce_campaign_id"}),
-    ])
+    ], weighted=[m for m in MEASURES if m in df.columns])
 
 
 def hourly_funnel_from_logs(logs: dict[str, DataFrame], advertisers: DataFrame, apps: DataFrame,

@@ -54,3 +54,30 @@ def test_fact_keeps_its_laws(spark, odd_dir):
                         "spend_without_impressions"}
     assert got["first_above_target"] == 0 and got["negative_count"] == 0
     assert got["capped_above_uncapped"] == 0
+
+
+def test_repeated_dimension_ids_scale_measures(spark, small_dir):
+    """Copies of the tables where one advertiser id is listed twice with the
+    same name and one campaign id twice with different names (made up for
+    the test): the funnel must equal the reference SQL, which joins before
+    summing."""
+    import os
+    import tempfile
+
+    from conftest import assert_same_rows, duck
+
+    from adfunnel.plans.funnel_sql import HOURLY_FUNNEL_SQL
+    from adfunnel.schemas import TABLE_SCHEMAS
+
+    work = tempfile.mkdtemp(prefix="adfunnel-dims-test-")
+    for name in TABLE_SCHEMAS:
+        df = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if name == "advertisers":
+            first = df.orderBy("id").limit(1)
+            df = df.unionByName(first)
+        if name == "campaigns":
+            first = df.orderBy("id").limit(1).withColumn("display_name", F.lit("second name"))
+            df = df.unionByName(first)
+        df.coalesce(1).write.parquet(os.path.join(work, f"{name}.parquet"))
+    cols, rows = duck(work, HOURLY_FUNNEL_SQL)
+    assert_same_rows(hourly_funnel(spark, work), cols, rows)
