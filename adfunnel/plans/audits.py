@@ -201,14 +201,15 @@ def _log_problem_flags(df: DataFrame) -> tuple[Column, Column, Column]:
 def log_dt_validation(spark: SparkSession, tables_dir: str,
                       quarantine_path: str | None = None) -> DataFrame:
     """Rows with an unusable arrival hour or event time, per log and problem
-    (all 12 combinations, zeros included). With ``quarantine_path``, rows
-    whose ``dt`` is unusable are written there, one folder per log."""
+    (all 12 combinations, zeros included). With ``quarantine_path`` (a new
+    folder), rows whose ``dt`` is unusable are written there, one folder per
+    log, and kept out of every aggregate of this job."""
     counts = []
     for t in LOGS:
         df = read_log(spark, tables_dir, t)
         bad_dt, before, null_at = _log_problem_flags(df)
         if quarantine_path is not None:
-            df.where(bad_dt).write.mode("overwrite").parquet(f"{quarantine_path}/{t}")
+            df.where(bad_dt).write.mode("errorifexists").parquet(f"{quarantine_path}/{t}")
         agg = df.agg(F.count_if(bad_dt).alias("bad_dt"), F.count_if(before).alias("dt_before_event"),
                      F.count_if(null_at).alias("null_at"))
         counts.append(agg.select(F.lit(t).alias("table_name"),

@@ -25,6 +25,10 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
+# The stored table: one folder per merge, named version=<n>.
+VERSIONED_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("version", T.LongType())])
+
+
 def reduce_state(rows: DataFrame) -> DataFrame:
     """Rows (id, as_of, revenue_type, current_optimization_state) reduced to
     one per id by the merge rule."""
@@ -41,28 +45,47 @@ def snapshot_rows(snapshots: DataFrame) -> DataFrame:
                             "current_optimization_state")
 
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
+def _versions(spark: SparkSession, state_path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(STATE_SCHEMA).parquet(state_path)
+        return spark.read.schema(VERSIONED_SCHEMA).parquet(state_path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
-def merge_snapshots(spark: SparkSession, state_path: str, snapshots: DataFrame) -> None:
+def latest_version(spark: SparkSession, state_path: str) -> int | None:
+    """Number of the newest stored version (read from folder names only)."""
+    versions = _versions(spark, state_path)
+    if versions is None:
+        return None
+    return versions.agg(F.max("version")).first()[0]
+
+
+def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """The newest version of the stored current-state table."""
+    v = latest_version(spark, state_path)
+    if v is None:
+        return None
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/version={v}")
+
+
+def merge_snapshots(spark: SparkSession, state_path: str, snapshots: DataFrame) -> int:
     """Upsert new snapshot rows into the stored current-state table by id.
 
-    The merged table is checkpointed to the shared folder before the stored
-    table is replaced, so the replacement never reads what it overwrites. If
-    the job dies between the two steps, rerunning the merge restores it.
+    Each merge writes the merged table as a new version folder next to the
+    previous ones and never rewrites an existing version, so a merge that
+    dies half-way leaves the last complete version readable; running it again
+    gives the same table. Returns the new version number.
     """
+    v = latest_version(spark, state_path)
     current = read_state(spark, state_path)
     rows = snapshot_rows(snapshots)
     if current is not None:
         rows = rows.unionByName(current)
-    merged = reduce_state(rows).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(state_path)
+    new = 0 if v is None else v + 1
+    reduce_state(rows).write.mode("errorifexists").parquet(f"{state_path}/version={new}")
+    return new
 
 
 def current_campaign_state(spark: SparkSession, tables_dir: str,

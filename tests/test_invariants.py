@@ -81,3 +81,26 @@ def test_repeated_dimension_ids_scale_measures(spark, small_dir):
         df.coalesce(1).write.parquet(os.path.join(work, f"{name}.parquet"))
     cols, rows = duck(work, HOURLY_FUNNEL_SQL)
     assert_same_rows(hourly_funnel(spark, work), cols, rows)
+
+
+def test_campaign_state_merge_is_order_free(spark, odd_dir):
+    """Merging snapshot hours newest first, in uneven batches and twice gives
+    the table built from all snapshots at once."""
+    import os
+    import tempfile
+
+    from adfunnel.plans import campaign_state as cs
+    from adfunnel.sources.tables import read_table
+
+    snaps = read_table(spark, odd_dir, "campaign_snapshots")
+    at_once = cs.reduce_state(cs.snapshot_rows(snaps))
+    path = os.path.join(tempfile.mkdtemp(prefix="adfunnel-state-test-"), "state")
+    cuts = ["2023-08-30", "2023-08-20", "2023-08-14"]
+    parts = [snaps.where(F.col("dt") >= cuts[0]),
+             snaps.where((F.col("dt") >= cuts[1]) & (F.col("dt") < cuts[0])),
+             snaps.where(F.col("dt") < cuts[1])]
+    for part in parts + parts[:1]:
+        cs.merge_snapshots(spark, path, part)
+    merged = cs.read_state(spark, path)
+    assert merged.exceptAll(at_once).count() == 0 and at_once.exceptAll(merged).count() == 0
+    assert cs.latest_version(spark, path) == 3

@@ -66,10 +66,10 @@ def test_streaming_impression_totals_and_late_events(spark, small_dir, work):
     from adfunnel.config import DEFAULT_EXPERIMENT as EXP
 
     batch_totals = jobs.impression_totals_stream(read_log(spark, small_dir, "impression_log"), EXP)
-    assert _same(spark.read.parquet(out_t), batch_totals)
+    assert _same(jobs.read_latest_result(spark, out_t), batch_totals)
     batch_late = jobs.late_event_stream(read_log(spark, small_dir, "app_event_log"), EXP)
-    assert _same(spark.read.parquet(out_l), batch_late)
-    assert spark.read.parquet(out_l).agg(F.sum("events")).first()[0] == \
+    assert _same(jobs.read_latest_result(spark, out_l), batch_late)
+    assert jobs.read_latest_result(spark, out_l).agg(F.sum("events")).first()[0] == \
         audits.late_conversion_audit(spark, small_dir).agg(F.sum("rows")).first()[0]
 
 
