@@ -34,17 +34,20 @@ def _row_bytes(df: DataFrame) -> Column:
     return reduce(lambda a, b: a + b, parts, F.lit(16))
 
 
-def measure(dfs: list[DataFrame]) -> list[tuple[int, int]]:
-    """(rows, approximate bytes) of each DataFrame, computed in one job."""
-    tagged = [df.select(F.lit(i).alias("_t"), _row_bytes(df).cast("long").alias("_b"))
+def measure(dfs: list[DataFrame], key: str | None = None) -> list[tuple[int, int, int]]:
+    """(rows, approximate bytes, distinct non-NULL ``key`` values -- or rows
+    when no key is given) of each DataFrame, computed in one job."""
+    tagged = [df.select(F.lit(i).alias("_t"), _row_bytes(df).cast("long").alias("_b"),
+                        (F.col(key) if key else F.lit(None)).cast("string").alias("_k"))
               for i, df in enumerate(dfs)]
-    stats = reduce(DataFrame.unionByName, tagged).groupBy("_t") \
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("b")).collect()
-    found = {r["_t"]: (r["n"], r["b"] or 0) for r in stats}
-    return [found.get(i, (0, 0)) for i in range(len(dfs))]
+    stats = reduce(DataFrame.unionByName, tagged).groupBy("_t").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_b").alias("b"),
+        F.countDistinct("_k").alias("k")).collect()
+    found = {r["_t"]: (r["n"], r["b"] or 0, r["k"] if key else r["n"]) for r in stats}
+    return [found.get(i, (0, 0, 0)) for i in range(len(dfs))]
 
 
-def is_bounded(size: tuple[int, int], max_rows: int = DEFAULT_BROADCAST_ROWS,
+def is_bounded(size: tuple[int, ...], max_rows: int = DEFAULT_BROADCAST_ROWS,
                max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     return size[0] <= max_rows and size[1] <= max_bytes
 
@@ -72,35 +75,41 @@ class Lookup:
 
 def lookup_all(df: DataFrame, lookups: list[Lookup], weighted: list[str] | None = None) -> DataFrame:
     """Apply several exact-key lookups; unmatched and NULL keys give NULLs.
-    Sizes are measured in one job.
-
-    Without ``weighted``, repeated dimension keys repeat rows. With it, each
-    dimension is reduced to its distinct (key, columns) rows with a copy
-    count, and the ``weighted`` columns (sums) are multiplied by the counts:
-    the result equals joining the unaggregated rows and summing afterwards,
-    without repeating rows of ``df``.
+    Sizes (and key uniqueness) are measured in one job.
+
+    Without ``weighted``, repeated dimension keys repeat rows. With it, a
+    dimension whose key repeats is reduced to its distinct (key, columns)
+    rows with a copy count, and the ``weighted`` columns (sums) are
+    multiplied by the counts: the result equals joining the unaggregated rows
+    and summing afterwards, without repeating rows of ``df``. Dimensions with
+    unique keys are joined as they are.
     """
-    sides = []
-    for i, lk in enumerate(lookups):
-        side = lk.right_side()
-        if weighted:
-            side = side.groupBy(*side.columns).agg(F.count(F.lit(1)).alias(f"_lk_n{i}"))
-        sides.append(side)
-    sizes = measure(sides)
+    sides = [lk.right_side() for lk in lookups]
+    sizes = measure(sides, key="_lk_key")
     out = df
-    for side, lk, size in zip(sides, lookups, sizes):
+    counted = []
+    for i, (side, lk, size) in enumerate(zip(sides, lookups, sizes)):
+        rows, _, keys = size
+        if weighted and rows > keys + _null_keys(side, rows, keys):
+            side = side.groupBy(*side.columns).agg(F.count(F.lit(1)).alias(f"_lk_n{i}"))
+            counted.append(f"_lk_n{i}")
         right = F.broadcast(side) if is_bounded(size) else side
         out = out.join(right, out[lk.key] == right["_lk_key"], "left").drop("_lk_key")
-    if weighted:
-        counts = [F.coalesce(F.col(f"_lk_n{i}"), F.lit(1)) for i in range(len(lookups))]
-        factor = reduce(lambda a, b: a * b, counts)
+    if counted:
+        factor = reduce(lambda a, b: a * b, [F.coalesce(F.col(c), F.lit(1)) for c in counted])
         types = {f.name: f.dataType for f in df.schema.fields}
         for c in weighted:
             out = out.withColumn(c, (F.col(c) * factor).cast(types[c]))
-        out = out.drop(*[f"_lk_n{i}" for i in range(len(lookups))])
+        out = out.drop(*counted)
     return out
 
 
+def _null_keys(side: DataFrame, rows: int, keys: int) -> int:
+    """Rows with a NULL key never match, so they cannot repeat a fact row;
+    counted only when the cheap test above is inconclusive."""
+    return side.where(F.col("_lk_key").isNull()).count() if rows > keys else 0
+
+
 def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str, columns: dict[str, str]) -> DataFrame:
     """One exact-key lookup (see ``lookup_all``)."""
     return lookup_all(df, [Lookup(dim, key, dim_key, columns)])
