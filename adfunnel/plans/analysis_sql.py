@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for readouts and breakdowns with exact
+"""Check SQL (DuckDB dialect) for readouts and breakdowns with exact
 results. Statistics that need a normal or chi-square tail are tested
 against direct computations instead (DuckDB has no such function)."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audits and the row-level readers."""
+"""Check SQL (DuckDB dialect) for the audits and the row-level readers."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the funnel stages and the hourly funnel.
+"""Check SQL (DuckDB dialect) for the funnel stages and the hourly funnel.
 
 Each constant states, in plain SQL over the raw tables registered as views
 under their own names, what the matching Spark job returns; the tests run

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily report and its snapshot joins,
+"""Check SQL (DuckDB dialect) for the daily report and its snapshot joins,
 computed from the hourly fact, itself stated by ``HOURLY_FUNNEL_SQL``."""
 
 from __future__ import annotations

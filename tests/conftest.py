@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the table folders, and a helper
-that compares a Spark result with reference SQL run in DuckDB."""
+that compares a Spark result with check SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Funnel stages and the hourly funnel against their reference SQL in DuckDB,
+"""Funnel stages and the hourly funnel against their check SQL in DuckDB,
 on the small tables and on the copy with nulls, repeated rows and keys."""
 
 from __future__ import annotations

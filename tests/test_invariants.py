@@ -59,7 +59,7 @@ def test_fact_keeps_its_laws(spark, odd_dir):
 def test_repeated_dimension_ids_scale_measures(spark, small_dir):
     """Copies of the tables where one advertiser id is listed twice with the
     same name and one campaign id twice with different names (made up for
-    the test): the funnel must equal the reference SQL, which joins before
+    the test): the funnel must equal the check SQL, which joins before
     summing."""
     import os
     import tempfile

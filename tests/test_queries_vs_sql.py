@@ -1,4 +1,4 @@
-"""Audits, readers and breakdowns against their reference SQL in DuckDB, on
+"""Audits, readers and breakdowns against their check SQL in DuckDB, on
 the copy of the tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations

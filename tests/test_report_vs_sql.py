@@ -1,4 +1,4 @@
-"""The daily report and its snapshot joins against reference SQL in DuckDB."""
+"""The daily report and its snapshot joins against check SQL in DuckDB."""
 
 from __future__ import annotations
 
