@@ -73,7 +73,9 @@ class Lookup:
                                *[F.col(s).alias(d) for s, d in self.columns.items()])
 
 
-def lookup_all(df: DataFrame, lookups: list[Lookup], weighted: list[str] | None = None) -> DataFrame:
+def lookup_all(df: DataFrame, lookups: list[Lookup], weighted: list[str] | None = None,
+               max_rows: int = DEFAULT_BROADCAST_ROWS,
+               max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Apply several exact-key lookups; unmatched and NULL keys give NULLs.
     Sizes (and key uniqueness) are measured in one job.
 
@@ -93,7 +95,7 @@ def lookup_all(df: DataFrame, lookups: list[Lookup], weighted: list[str] | None
         if weighted and rows > keys + _null_keys(side, rows, keys):
             side = side.groupBy(*side.columns).agg(F.count(F.lit(1)).alias(f"_lk_n{i}"))
             counted.append(f"_lk_n{i}")
-        right = F.broadcast(side) if is_bounded(size) else side
+        right = F.broadcast(side) if is_bounded(size, max_rows, max_bytes) else side
         out = out.join(right, out[lk.key] == right["_lk_key"], "left").drop("_lk_key")
     if counted:
         factor = reduce(lambda a, b: a * b, [F.coalesce(F.col(c), F.lit(1)) for c in counted])

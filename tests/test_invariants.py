@@ -104,3 +104,34 @@ def test_campaign_state_merge_is_order_free(spark, odd_dir):
     merged = cs.read_state(spark, path)
     assert merged.exceptAll(at_once).count() == 0 and at_once.exceptAll(merged).count() == 0
     assert cs.latest_version(spark, path) == 3
+
+
+def test_lookups_fall_back_to_shuffle_joins_above_the_bound(spark, small_dir):
+    """Over the size bound no broadcast is forced (and with automatic
+    broadcasting off none happens); the result stays the same."""
+    import contextlib
+    import io
+
+    from adfunnel.operators import aggregates as agg
+    from adfunnel.operators.joins import Lookup, lookup_all
+    from adfunnel.plans.funnel import funnel_stage_rows, read_logs
+    from adfunnel.sources.tables import read_table
+
+    from adfunnel.config import DEFAULT_EXPERIMENT
+
+    logs = read_logs(spark, small_dir)
+    summed = agg.sum_by(funnel_stage_rows(logs, DEFAULT_EXPERIMENT), agg.STAGE_KEYS, MEASURES)
+    lookups = [Lookup(read_table(spark, small_dir, "campaigns"), "campaign_id", "id",
+                      {"display_name": "campaign_name"})]
+    small = lookup_all(summed, lookups, weighted=MEASURES)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = lookup_all(summed, lookups, weighted=MEASURES, max_rows=1)
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            big.explain()
+        assert "BroadcastHashJoin" not in out.getvalue()
+        assert _rows(big) == _rows(small)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
