@@ -98,6 +98,18 @@ def arm_readout(spark: SparkSession, tables_dir: str,
     return arm_readout_from(_launched(spark, tables_dir, exp))
 
 
+def arm_readout_by_day(spark: SparkSession, tables_dir: str,
+                       exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
+    """The per-arm readout for each impression day separately (rows with an
+    impression hour, from the launch on). Summing over all view-through and
+    dimension values first means spend and conversions meet in one row
+    before any ratio is taken."""
+    f = _launched(spark, tables_dir, exp).where(F.col("impression_at").isNotNull())
+    sums = f.groupBy("ab_test_group_id", day_of_label("impression_at").alias("impression_day")) \
+        .agg(*_sums(READOUT_SUMS, DOUBLE_SUMS))
+    return readout_stats(sums)
+
+
 def _pair(readout: DataFrame, exp: Experiment, keys: list[str]) -> DataFrame:
     """Treatment and control readout columns side by side (one row per key)."""
     cols = ["revenue_per_impression", "std_error", "install_rate", "impressions"]

@@ -23,12 +23,15 @@ def _ratio(num: str, den: str) -> str:
     return f"CASE WHEN {den} <> 0 THEN CAST({num} AS DOUBLE) / {den} END"
 
 
-ARM_READOUT_SQL = f"""{_LAUNCHED},
+def _readout_sql(keys: str, where: str = "TRUE") -> str:
+    """Per-arm sums of the launched fact per ``keys`` and the statistics of
+    capped revenue per impression."""
+    return f"""{_LAUNCHED},
 s AS (
-  SELECT ab_test_group_id, {_s('bids', 'DOUBLE')}, {_s('impressions')}, {_s('spend_micros')},
+  SELECT {keys}, {_s('bids', 'DOUBLE')}, {_s('impressions')}, {_s('spend_micros')},
          {_s('aovx_nr_micros', 'DOUBLE')}, {_s('installs')}, {_s('target_events_d7')},
          {_s('capped_customer_revenue_micros_d7')}, {_s('squared_capped_customer_revenue_d7', 'DOUBLE')}
-  FROM launched GROUP BY ab_test_group_id
+  FROM launched WHERE {where} GROUP BY ALL
 )
 SELECT *,
   CASE WHEN impressions > 0 THEN capped_customer_revenue_micros_d7 / 1e6 / impressions END AS revenue_per_impression,
@@ -41,6 +44,13 @@ SELECT *,
 FROM s
 """
 
+
+ARM_READOUT_SQL = _readout_sql("ab_test_group_id")
+
+ARM_READOUT_BY_DAY_SQL = _readout_sql(
+    "ab_test_group_id, CAST(substr(impression_at, 1, 10) AS DATE) AS impression_day",
+    "impression_at IS NOT NULL")
+
 EXCHANGE_MARGIN_SQL = f"""{_LAUNCHED},
 s AS (SELECT exchange, ab_test_group_id, {_s('impressions')}, {_s('spend_micros')},
              {_s('aovx_nr_micros', 'DOUBLE')} FROM launched GROUP BY ALL)

@@ -41,6 +41,7 @@ CASES = [
     (audits.funnel_invariant_violations, usql.FUNNEL_INVARIANT_VIOLATIONS_SQL),
     (analysis.revenue_cap_impact, usql.REVENUE_CAP_IMPACT_SQL),
     (analysis.arm_readout, asql.ARM_READOUT_SQL),
+    (analysis.arm_readout_by_day, asql.ARM_READOUT_BY_DAY_SQL),
     (analysis.exchange_margin, asql.EXCHANGE_MARGIN_SQL),
     (analysis.country_group_performance, asql.COUNTRY_GROUP_PERFORMANCE_SQL),
     (analysis.cost_per_install_by_arm, asql.COST_PER_INSTALL_BY_ARM_SQL),
