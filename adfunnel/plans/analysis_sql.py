@@ -229,3 +229,31 @@ GROUP BY s.id, l.as_of
 """
 
 AUCTION_VALUES_SQL = f"SELECT ab_test_group_id, customer_revenue_micros_d7 AS v FROM ({PER_AUCTION_SQL})"
+
+CAMPAIGN_STATE_HISTORY_SQL = """
+WITH h AS (
+  SELECT id, dt, MIN(revenue_type) AS revenue_type,
+         MIN(current_optimization_state) AS current_optimization_state
+  FROM campaign_snapshots GROUP BY id, dt
+), c AS (
+  SELECT *, LAG(dt) OVER w AS prev_dt, LAG(revenue_type) OVER w AS prev_rt,
+         LAG(current_optimization_state) OVER w AS prev_st
+  FROM h WINDOW w AS (PARTITION BY id ORDER BY dt)
+), k AS (
+  SELECT id, dt, revenue_type, current_optimization_state FROM c
+  WHERE prev_dt IS NULL OR prev_rt IS DISTINCT FROM revenue_type
+     OR prev_st IS DISTINCT FROM current_optimization_state
+)
+SELECT id, dt AS valid_from, LEAD(dt) OVER (PARTITION BY id ORDER BY dt) AS valid_to,
+       revenue_type, current_optimization_state FROM k
+"""
+
+FACT_WITH_STATE_IN_FORCE_SQL = f"""WITH fact AS ({HOURLY_FUNNEL_SQL}),
+h AS (
+  SELECT id, dt, MIN(revenue_type) AS revenue_type,
+         MIN(current_optimization_state) AS current_optimization_state
+  FROM campaign_snapshots GROUP BY id, dt
+)
+SELECT f.*, h.revenue_type, h.current_optimization_state
+FROM fact f ASOF LEFT JOIN h ON f.campaign_id = h.id AND f.dt >= h.dt
+"""

@@ -10,7 +10,7 @@ size, or twice, gives the same table; older hours simply lose.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,3 +104,64 @@ def current_campaign_state(spark: SparkSession, tables_dir: str,
         merge_snapshots(spark, state_path, part)
     state = read_state(spark, state_path)
     return state if state is not None else spark.createDataFrame([], STATE_SCHEMA)
+
+
+def state_changes(snapshots: DataFrame) -> DataFrame:
+    """Each campaign's state as intervals of hours: one row per change, with
+    the hour it took effect and the hour the next change took effect (NULL
+    for the current state). Copies of one hour are merged by the same rule
+    as the current-state table. The window is per campaign over its snapshot
+    hours, a number bounded by the calendar."""
+    per_hour = snapshots.groupBy("id", "dt").agg(
+        F.min("revenue_type").alias("revenue_type"),
+        F.min("current_optimization_state").alias("current_optimization_state"))
+    by_hour = Window.partitionBy("id").orderBy("dt")
+    same = (F.lag("revenue_type").over(by_hour).eqNullSafe(F.col("revenue_type"))
+            & F.lag("current_optimization_state").over(by_hour)
+            .eqNullSafe(F.col("current_optimization_state")))
+    first = F.lag("dt").over(by_hour).isNull()
+    changes = per_hour.withColumn("_change", first | ~same).where(F.col("_change")).drop("_change")
+    return changes.select(
+        "id", F.col("dt").alias("valid_from"),
+        F.lead("dt").over(by_hour).alias("valid_to"),
+        "revenue_type", "current_optimization_state")
+
+
+def campaign_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a campaign's revenue type or optimisation state."""
+    return state_changes(read_table(spark, tables_dir, "campaign_snapshots"))
+
+
+def state_in_force_by_hour(changes: DataFrame, last_hour: str) -> DataFrame:
+    """(id, hour) -> the state in force in that hour, for every hour from a
+    campaign's first snapshot through ``last_hour``. Size: campaigns x hours,
+    independent of traffic, so facts can take it with an equi-join."""
+    from adfunnel.functions.columns import MS_PER_HOUR, hour_label
+    from adfunnel.plans.audits import dt_epoch_hour
+
+    end = F.coalesce(dt_epoch_hour(F.col("valid_to")), dt_epoch_hour(F.lit(last_hour)) + 1)
+    hours = F.sequence(dt_epoch_hour(F.col("valid_from")), end - 1)
+    return changes.where(dt_epoch_hour(F.col("valid_from")) < end).select(
+        "id", F.explode(hours).alias("_h"), "revenue_type", "current_optimization_state") \
+        .select("id", hour_label(F.col("_h") * F.lit(MS_PER_HOUR)).alias("hour"),
+                "revenue_type", "current_optimization_state")
+
+
+def fact_with_state_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hourly fact row with the campaign state in force at its arrival
+    hour: the latest snapshot at or before that hour, not only one of the same
+    hour. Rows of campaigns without an earlier snapshot get NULLs."""
+    from adfunnel.plans.funnel import hourly_funnel
+
+    fact = hourly_funnel(spark, tables_dir)
+    # One number: the last arrival hour, fetched once and used as a literal.
+    last = fact.agg(F.max("dt")).first()[0]
+    if last is None:
+        return fact.select("*", F.lit(None).cast("string").alias("revenue_type"),
+                           F.lit(None).cast("string").alias("current_optimization_state"))
+    grid = state_in_force_by_hour(
+        state_changes(read_table(spark, tables_dir, "campaign_snapshots")), last) \
+        .withColumnRenamed("id", "_s_id").withColumnRenamed("hour", "_s_hour")
+    out = fact.join(grid, (fact["campaign_id"] == grid["_s_id"]) & (fact["dt"] == grid["_s_hour"]),
+                    "left")
+    return out.drop("_s_id", "_s_hour")

@@ -60,6 +60,8 @@ CASES = [
     (analysis.install_impression_linkage, asql.INSTALL_IMPRESSION_LINKAGE_SQL),
     (report.report_reconciliation, asql.REPORT_RECONCILIATION_SQL),
     (campaign_state.current_campaign_state, asql.CURRENT_CAMPAIGN_STATE_SQL),
+    (campaign_state.campaign_state_history, asql.CAMPAIGN_STATE_HISTORY_SQL),
+    (campaign_state.fact_with_state_in_force, asql.FACT_WITH_STATE_IN_FORCE_SQL),
 ]
 
 
