@@ -45,6 +45,20 @@ def hour_label(epoch_ms: Column | str) -> Column:
     )
 
 
+def hour_number(epoch_ms: Column | str) -> Column:
+    """Hours since the epoch of an epoch-millisecond time (floor)."""
+    ms = col_or(epoch_ms)
+    return ((ms - F.pmod(ms, F.lit(MS_PER_HOUR))) / F.lit(MS_PER_HOUR)).cast("long")
+
+
+def label_of_hour(hour: Column | str) -> Column:
+    """The ``yyyy-MM-ddTHH:00:00Z`` label of an hour number (NULL stays NULL).
+
+    Aggregations group on the number and format the label afterwards, so the
+    string is built once per output row instead of once per log row."""
+    return hour_label(col_or(hour) * F.lit(MS_PER_HOUR))
+
+
 def day_of_label(label: Column | str) -> Column:
     """Calendar day of an hour label (or of a ``yyyy-MM-dd`` day label) as a date."""
     return F.to_date(F.substring(col_or(label), 1, 10))

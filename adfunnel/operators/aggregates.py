@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.config import Experiment
-from adfunnel.functions.columns import capped_micros, squared_capped_units
+from adfunnel.functions.columns import capped_micros, label_of_hour, squared_capped_units
 from adfunnel.schemas import DIMS, MEASURE_TYPES
 
 STAGE_KEYS = ["dt"] + DIMS
@@ -20,6 +20,13 @@ AUCTION_KEYS = ["dt", "auction_id"] + DIMS
 D7_MEASURES = ["target_events_d7", "customer_revenue_micros_d7", "target_events_first_d7"]
 
 
+def with_hour_labels(df: DataFrame) -> DataFrame:
+    """Format a numeric ``impression_at`` (hour number) as its label."""
+    if df.schema["impression_at"].dataType.simpleString() == "string":
+        return df
+    return df.withColumn("impression_at", label_of_hour("impression_at"))
+
+
 def sum_by(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """SUM of each measure per key; NULLs are skipped, NULL only if all are NULL,
     NULL keys group together."""

@@ -18,6 +18,7 @@ from adfunnel.functions.columns import (
     bool_text,
     country_group,
     hour_label,
+    hour_number,
     in_window,
     net_revenue,
     spend_arm,
@@ -54,8 +55,12 @@ def explode_experiment(df: DataFrame, assignments: Column, exp: Experiment,
 def conformed_dims(prefix: str, exp: Experiment, *, impression_ms: Column | None,
                    viewthrough: Column | None, spend_group: str,
                    treatment_label: str | None = None,
-                   assignment: str = "_assignment") -> list[Column]:
-    """The 18 dimension columns of a stage, in output order."""
+                   assignment: str = "_assignment", hour_numbers: bool = False) -> list[Column]:
+    """The 18 dimension columns of a stage, in output order.
+
+    With ``hour_numbers`` the impression hour is the hour number (for
+    grouping); ``operators.aggregates.with_hour_labels`` formats it after
+    aggregation."""
     p = prefix
 
     def c(name: str) -> Column:
@@ -63,8 +68,7 @@ def conformed_dims(prefix: str, exp: Experiment, *, impression_ms: Column | None
 
     grp = F.col(assignment).getField("group")
     return [
-        (hour_label(impression_ms) if impression_ms is not None
-         else F.lit(None).cast("string")).alias("impression_at"),
+        _impression_hour(impression_ms, hour_numbers).alias("impression_at"),
         grp.getField("id").alias("ab_test_group_id"),
         grp.getField("name").alias("ab_test_group_name"),
         c("bid_request__exchange").alias("exchange"),
@@ -85,6 +89,12 @@ def conformed_dims(prefix: str, exp: Experiment, *, impression_ms: Column | None
     ]
 
 
+def _impression_hour(impression_ms: Column | None, hour_numbers: bool) -> Column:
+    if impression_ms is None:
+        return F.lit(None).cast("long" if hour_numbers else "string")
+    return hour_number(impression_ms) if hour_numbers else hour_label(impression_ms)
+
+
 def zero_measures(owned: dict[str, Column]) -> list[Column]:
     """All 12 measures in order: the stage's own, and typed zeros for the rest."""
     out = []
@@ -105,21 +115,22 @@ def credited(df: DataFrame) -> DataFrame:
     return df.where((F.col("is_uncredited") == F.lit(False)) & (F.col("for_reporting") == F.lit(True)))
 
 
-def bid_rows(bids: DataFrame, exp: Experiment, keep: tuple[str, ...] = ()) -> DataFrame:
+def bid_rows(bids: DataFrame, exp: Experiment, keep: tuple[str, ...] = (),
+             hour_numbers: bool = False) -> DataFrame:
     """Sampled bids, one row per experiment assignment, with the row's bid
     estimate ``1 / sample_rate``."""
     x = explode_experiment(bids, F.col(ASSIGNMENTS), exp)
     dims = conformed_dims("", exp, impression_ms=None, viewthrough=None,
-                          spend_group=SPEND_GROUP_LONG)
+                          spend_group=SPEND_GROUP_LONG, hour_numbers=hour_numbers)
     return x.select(*keep, "dt", *dims, (F.lit(1.0) / F.col("sample_rate")).alias("bids"))
 
 
 def impression_rows(impressions: DataFrame, exp: Experiment,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
+                    keep: tuple[str, ...] = (), hour_numbers: bool = False) -> DataFrame:
     """Impressions, one row per experiment assignment, with delivery measures."""
     x = explode_experiment(impressions, F.col("bid__" + ASSIGNMENTS), exp)
     dims = conformed_dims("bid__", exp, impression_ms=F.col("at"), viewthrough=None,
-                          spend_group=SPEND_GROUP_LONG)
+                          spend_group=SPEND_GROUP_LONG, hour_numbers=hour_numbers)
     return x.select(
         *keep, "dt", *dims,
         F.lit(1).cast("long").alias("impressions"),
@@ -132,13 +143,14 @@ def impression_rows(impressions: DataFrame, exp: Experiment,
     )
 
 
-def install_rows(installs: DataFrame, exp: Experiment, keep: tuple[str, ...] = ()) -> DataFrame:
+def install_rows(installs: DataFrame, exp: Experiment, keep: tuple[str, ...] = (),
+                 hour_numbers: bool = False) -> DataFrame:
     """Credited installs, one row per experiment assignment, under their
     impression's hour."""
     x = explode_experiment(credited(installs), F.col("impression__bid__" + ASSIGNMENTS), exp)
     dims = conformed_dims("impression__bid__", exp, impression_ms=F.col("impression__at"),
                           viewthrough=F.col("is_viewthrough"), spend_group=SPEND_GROUP_SHORT,
-                          treatment_label=exp.install_treatment_label)
+                          treatment_label=exp.install_treatment_label, hour_numbers=hour_numbers)
     return x.select(*keep, "dt", *dims, F.lit(1).cast("long").alias("installs"))
 
 
@@ -153,7 +165,7 @@ RESOLVED_FIELDS = ["auction_id", "at", "bid__campaign_target_event_id"] + [
 
 
 def resolved_events(events: DataFrame, exp: Experiment,
-                    paths: tuple[str, ...] = EVENT_PATHS) -> DataFrame:
+                    paths: tuple[str, ...] = EVENT_PATHS, hour_numbers: bool = False) -> DataFrame:
     """Credited events with their attribution paths resolved, one row per
     experiment assignment.
 
@@ -171,7 +183,8 @@ def resolved_events(events: DataFrame, exp: Experiment,
         F.explode(experiment_assignments(arr, exp)).alias("_assignment"),
     )
     dims = conformed_dims("_r_bid__", exp, impression_ms=F.col("_r_at"),
-                          viewthrough=F.col("is_viewthrough"), spend_group=SPEND_GROUP_SHORT)
+                          viewthrough=F.col("is_viewthrough"), spend_group=SPEND_GROUP_SHORT,
+                          hour_numbers=hour_numbers)
     return base.select(
         "event_id", "dt",
         F.col("_r_auction_id").alias("auction_id"),

@@ -32,12 +32,14 @@ from adfunnel.sources.tables import read_log, read_table
 
 def funnel_stage_rows(logs: dict[str, DataFrame], exp: Experiment) -> DataFrame:
     """Rows of all four stages with the 12 measures each (zeros where a stage
-    does not own a measure), ready to be summed per ``dt`` and ``DIMS``."""
-    bids = stages.bid_rows(logs["bid_log"], exp)
-    imps = stages.impression_rows(logs["impression_log"], exp)
-    insts = stages.install_rows(logs["install_log"], exp)
-    per_auction = agg.per_auction_outcomes(
-        stages.event_measures(stages.resolved_events(logs["app_event_log"], exp), exp))
+    does not own a measure), ready to be summed per ``dt`` and ``DIMS``.
+    ``impression_at`` is the hour number here; labels are formatted after
+    aggregation."""
+    bids = stages.bid_rows(logs["bid_log"], exp, hour_numbers=True)
+    imps = stages.impression_rows(logs["impression_log"], exp, hour_numbers=True)
+    insts = stages.install_rows(logs["install_log"], exp, hour_numbers=True)
+    per_auction = agg.per_auction_outcomes(stages.event_measures(
+        stages.resolved_events(logs["app_event_log"], exp, hour_numbers=True), exp))
     events = agg.capped_auction_rows(per_auction, exp)
 
     def shape(df: DataFrame, owned: list[str]) -> DataFrame:
@@ -72,7 +74,7 @@ def add_names(df: DataFrame, advertisers: DataFrame, apps: DataFrame,
 def hourly_funnel_from_logs(logs: dict[str, DataFrame], advertisers: DataFrame, apps: DataFrame,
                             campaigns: DataFrame, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """The hourly fact (35 columns) from already-read logs and dimensions."""
-    summed = agg.sum_by(funnel_stage_rows(logs, exp), agg.STAGE_KEYS, MEASURES)
+    summed = agg.with_hour_labels(agg.sum_by(funnel_stage_rows(logs, exp), agg.STAGE_KEYS, MEASURES))
     return add_names(summed, advertisers, apps, campaigns).select(*FACT_COLUMNS)
 
 

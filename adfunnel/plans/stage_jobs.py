@@ -21,36 +21,40 @@ def _log(spark, tables_dir, name, start, end):
 def estimated_bids(spark: SparkSession, tables_dir: str, start: str | None = None,
                    end: str | None = None, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Unsampled bid estimate (sum of 1/sample_rate) per hour and dimension set."""
-    rows = stages.bid_rows(_log(spark, tables_dir, "bid_log", start, end), exp)
-    return agg.estimated_bids(rows)
+    rows = stages.bid_rows(_log(spark, tables_dir, "bid_log", start, end), exp, hour_numbers=True)
+    return agg.with_hour_labels(agg.estimated_bids(rows))
 
 
 def delivery_totals(spark: SparkSession, tables_dir: str, start: str | None = None,
                     end: str | None = None, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Impressions, spend and revenue per hour and dimension set."""
-    rows = stages.impression_rows(_log(spark, tables_dir, "impression_log", start, end), exp)
-    return agg.delivery_totals(rows)
+    rows = stages.impression_rows(_log(spark, tables_dir, "impression_log", start, end), exp,
+                                  hour_numbers=True)
+    return agg.with_hour_labels(agg.delivery_totals(rows))
 
 
 def expected_conversions(spark: SparkSession, tables_dir: str, start: str | None = None,
                          end: str | None = None, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Sum of predicted install likelihood per hour and dimension set."""
-    rows = stages.impression_rows(_log(spark, tables_dir, "impression_log", start, end), exp)
-    return agg.expected_conversions(rows)
+    rows = stages.impression_rows(_log(spark, tables_dir, "impression_log", start, end), exp,
+                                  hour_numbers=True)
+    return agg.with_hour_labels(agg.expected_conversions(rows))
 
 
 def net_revenue_totals(spark: SparkSession, tables_dir: str, start: str | None = None,
                        end: str | None = None, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Sum of per-impression net revenue after publisher payout."""
-    rows = stages.impression_rows(_log(spark, tables_dir, "impression_log", start, end), exp)
-    return agg.net_revenue_totals(rows)
+    rows = stages.impression_rows(_log(spark, tables_dir, "impression_log", start, end), exp,
+                                  hour_numbers=True)
+    return agg.with_hour_labels(agg.net_revenue_totals(rows))
 
 
 def install_counts(spark: SparkSession, tables_dir: str, start: str | None = None,
                    end: str | None = None, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Credited installs per hour and dimension set."""
-    rows = stages.install_rows(_log(spark, tables_dir, "install_log", start, end), exp)
-    return agg.install_counts(rows)
+    rows = stages.install_rows(_log(spark, tables_dir, "install_log", start, end), exp,
+                               hour_numbers=True)
+    return agg.with_hour_labels(agg.install_counts(rows))
 
 
 def resolve_event_paths(spark: SparkSession, tables_dir: str, start: str | None = None,
@@ -63,13 +67,18 @@ def resolve_event_paths(spark: SparkSession, tables_dir: str, start: str | None
 def per_auction_outcomes(spark: SparkSession, tables_dir: str, start: str | None = None,
                          end: str | None = None, exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Seven-day measures per hour, auction and dimension set."""
+    return agg.with_hour_labels(_per_auction_numbered(spark, tables_dir, start, end, exp))
+
+
+def _per_auction_numbered(spark, tables_dir, start, end, exp):
     ev = _log(spark, tables_dir, "app_event_log", start, end)
-    return agg.per_auction_outcomes(stages.event_measures(stages.resolved_events(ev, exp), exp))
+    return agg.per_auction_outcomes(stages.event_measures(
+        stages.resolved_events(ev, exp, hour_numbers=True), exp))
 
 
 def _downfunnel(spark, tables_dir, start, end, exp, measures):
-    pa = per_auction_outcomes(spark, tables_dir, start, end, exp)
-    return agg.sum_by(agg.capped_auction_rows(pa, exp), agg.STAGE_KEYS, measures)
+    pa = _per_auction_numbered(spark, tables_dir, start, end, exp)
+    return agg.with_hour_labels(agg.sum_by(agg.capped_auction_rows(pa, exp), agg.STAGE_KEYS, measures))
 
 
 def target_events_d7(spark: SparkSession, tables_dir: str, start: str | None = None,
