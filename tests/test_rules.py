@@ -201,3 +201,14 @@ def test_hour_range_is_pushed_to_the_scan(spark, small_dir):
     plan = _plan(df)
     assert "PushedFilters" in plan and "GreaterThanOrEqual(dt" in plan
     assert df.where(F.col("dt") < "2023-08-20").count() == 0
+
+
+def test_hour_number_round_trip(spark):
+    """Grouping on hour numbers and labelling afterwards gives the same label
+    as labelling each row, at hour and day boundaries and before 1970."""
+    values = [0, 3_599_999, 3_600_000, 86_399_999, 86_400_000, -1, -3_600_000,
+              1704150000123, 1710036000000, None]
+    df = _one_col(spark, values, T.LongType())
+    got = df.select(C.hour_label("v").alias("a"), C.label_of_hour(C.hour_number("v")).alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in got)
+    assert got[5]["a"] == "1969-12-31T23:00:00Z" and got[2]["a"] == "1970-01-01T01:00:00Z"
