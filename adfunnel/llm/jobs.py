@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import decontaminate, fingerprints, packing, pii, quality, secrets
+from adfunnel.llm import decontaminate, fingerprints, html_text, near_dedup, packing, pii, quality, secrets, substring_dedup, url_filter
 from adfunnel.llm.common import read
 
 # Share of the labelled documents that no model learns from: one in this many.
@@ -17,6 +17,15 @@ FOLDS = 5
 # From this score on, a document counts as good.
 GOOD_SCORE = 0.3
 
+# Which sites the crawl wants, and which parts of them it does not.
+URL_RULES = [
+    url_filter.Rule("allow", "org"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emails, addresses, cards, phones and accounts in every document."""
@@ -58,6 +67,26 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secrets.find_secrets(read(spark, tables_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near copies of every document."""
+    return near_dedup.find_near_copies(read(spark, tables_dir, "documents"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of training sequences."""
     return packing.pack_documents(read(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that stand earlier in the corpus."""
+    return substring_dedup.remove_repeats(read(spark, tables_dir, "documents"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.main_text(read(spark, tables_dir, "pages"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by its url."""
+    return url_filter.judge_urls(read(spark, tables_dir, "pages"), URL_RULES)
