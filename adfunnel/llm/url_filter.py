@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.llm.common import stored
 from adfunnel.operators.joins import broadcast_if_bounded
 
 # Path segments that have a level of their own in the tree; the rest is one wildcard.
@@ -68,8 +69,8 @@ def template_purity(labelled: DataFrame) -> DataFrame:
     whose ``blocked`` is 1, 0 or NULL for a page without label.
 
     The tree is walked from the root: all pages, hosts, then segments."""
-    templates = labelled.groupBy("host", "template").agg(
-        F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("b"))
+    templates = stored(labelled.groupBy("host", "template").agg(
+        F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("b")))
     whole = templates.agg(((F.sum("b") + SMOOTHING / 2) / (F.sum("n") + SMOOTHING)).alias("purity"))
     tree = templates.crossJoin(F.broadcast(whole)).withColumn("branch", F.lit(""))
     for level in range(LEVELS + 2):
@@ -87,8 +88,9 @@ def template_purity(labelled: DataFrame) -> DataFrame:
         merged = merged.select("next", ((F.col("all_b") + SMOOTHING * F.col("purity"))
                                         / (F.col("all_n") + SMOOTHING)).alias("next_purity"))
         steps = branches.select("branch", "segment", "next").join(merged, "next")
-        tree = tree.join(steps, ["branch", "segment"]).select(
-            "host", "template", "n", "b", F.col("next").alias("branch"), F.col("next_purity").alias("purity"))
+        # Stored, as every level reads the one above several times.
+        tree = stored(tree.join(steps, ["branch", "segment"]).select(
+            "host", "template", "n", "b", F.col("next").alias("branch"), F.col("next_purity").alias("purity")))
     return tree.select("host", "template", "purity")
 
 
