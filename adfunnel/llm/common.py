@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from adfunnel.sources.fact_store import work_dir
+from adfunnel.sources.fact_store import new_run_dir
 from adfunnel.sources.tables import table_path
 
 # Lower-cases A-Z and turns every other ASCII byte that is neither a letter nor
@@ -26,10 +26,13 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the folder that all executors share, so
-    that several later steps can read it and a lost executor costs nothing."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written to the folder that all executors share, and read again, so
+    that several later steps can use it and a lost executor costs nothing.
+
+    The table stays until that folder is cleared, as later steps need it."""
+    path = new_run_dir(df.sparkSession, "step")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def plain_words(text: str | None) -> list[bytes]:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.common import WordHashes, gram_hashes, map_rows, mix, plain_words, stored
+from adfunnel.operators.joins import broadcast_if_bounded
 
 GRAM = 5
 SIMILARITY = 0.8
@@ -140,21 +141,21 @@ def _aligned(a: np.ndarray, b: np.ndarray, most: int) -> bool:
 
 
 def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A numbered row for each document: its id, text digest, sketch and words,
-    the latter as 32-bit hashes."""
+    """A numbered row for each document: its id, text digest, sketch, number of
+    words, and the words as 16-bit hashes, which is enough to align two texts."""
     def make():
         hashes = WordHashes()
 
         def row(doc, text):
             text = text or ""
             words = hashes.of(plain_words(text))
-            return (doc, md5(text.encode()).hexdigest(), order_minhash(words).tolist(),
-                    words.astype("<u4").tobytes())
+            return (doc, md5(text.encode()).hexdigest(), order_minhash(words).tolist(), len(words),
+                    words.astype("<u2").tobytes())
         return row
 
     kind = docs.schema[id_col].dataType.simpleString()
     found = map_rows(docs.select(id_col, text_col), make,
-                     f"id {kind}, digest string, sketch array<long>, words binary")
+                     f"id {kind}, digest string, sketch array<long>, n int, words binary")
     return stored(found.withColumn("row", F.monotonically_increasing_id()))
 
 
@@ -167,7 +168,7 @@ def _compared(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
 
     def make():
         def row(node, pivot, a, b):
-            return node, pivot, edit_similar(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), least)
+            return node, pivot, edit_similar(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"), least)
         return row
 
     return stored(map_rows(both.select("node", "pivot", "words", "pivot_words"), make,
@@ -186,23 +187,25 @@ def _links(buckets: DataFrame, words: DataFrame, least: float) -> DataFrame | No
     links, pivots_each = [], 1
     while True:
         slot = F.pmod(F.xxhash64("node"), F.lit(pivots_each))
-        pivots = (members.where("open").groupBy("bucket", slot.alias("slot")).agg(F.min("node").alias("pivot")))
-        pairs = stored(members.join(pivots.select("bucket", "pivot"), "bucket"))
-        asked = pairs.where("node != pivot").select(
-            F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot")).distinct()
+        pivots = members.where("open").groupBy("bucket", slot.alias("slot")).agg(
+            F.min(F.struct("node", "n")).alias("p")).select("bucket", F.col("p.node").alias("pivot"), F.col("p.n").alias("m"))
+        # Texts whose lengths differ by more cannot be similar.
+        pairs = stored(members.join(pivots, "bucket").where(
+            F.least("n", "m") >= F.greatest("n", "m") * least - 1).select("bucket", "node", "pivot"))
+        high, low = F.greatest("node", "pivot"), F.least("node", "pivot")
+        asked = pairs.where("node != pivot").select(high.alias("node"), low.alias("pivot")).distinct()
         compared = _compared(asked, words, least)
-        links.append(compared.where("similar").select("node", "pivot"))
-        answer = compared.select(F.col("node").alias("high"), F.col("pivot").alias("low"), "similar")
-        own = F.col("node") == F.col("pivot")
-        members = (pairs.join(answer, (F.greatest("node", "pivot") == F.col("high"))
-                              & (F.least("node", "pivot") == F.col("low")), "left")
-                   .groupBy("bucket", "node")
-                   .agg(F.max(own).alias("was_pivot"),
-                        (F.max("open") & ~F.max(F.coalesce("similar", F.lit(False)))).alias("open"))
-                   .where("not was_pivot").drop("was_pivot"))
+        similar = compared.where("similar").select("node", "pivot")
+        links.append(similar)
+        alike = pairs.withColumns({"high": high, "low": low}).join(
+            similar.toDF("high", "low"), ["high", "low"]).select("bucket", "node", F.lit(False).alias("was_pivot"))
+        done = alike.unionByName(pairs.where("node = pivot").select("bucket", "node", F.lit(True).alias("was_pivot")))
+        done = done.groupBy("bucket", "node").agg(F.max("was_pivot").alias("was_pivot"))
+        members = members.join(done, ["bucket", "node"], "left").where("not coalesce(was_pivot, false)").withColumn(
+            "open", F.col("open") & F.col("was_pivot").isNull()).drop("was_pivot")
         # Buckets without open nodes, or with a single node, are done.
-        going = members.groupBy("bucket").agg(F.max("open").alias("any"), F.count(F.lit(1)).alias("n"))
-        members = stored(members.join(going.where("any and n > 1").select("bucket"), "bucket"))
+        going = members.groupBy("bucket").agg(F.max("open").alias("any"), F.count(F.lit(1)).alias("size"))
+        members = stored(members.join(going.where("any and size > 1").select("bucket"), "bucket"))
         if members.isEmpty():
             return reduce(DataFrame.unionByName, links).distinct()
         pivots_each = min(4 * pivots_each, 64)
@@ -243,13 +246,13 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     scanned = _scanned(docs, id_col, text_col)
     nodes = scanned.groupBy("digest").agg(F.min("row").alias("node"))
-    placed = stored(scanned.select("row", "id", "digest", "sketch").join(nodes, "digest").withColumn(
+    placed = stored(scanned.select("row", "id", "digest", "n", "sketch").join(nodes, "digest").withColumn(
         "sketch", F.when(F.col("row") == F.col("node"), F.col("sketch"))))
-    buckets = placed.select("node", F.explode("sketch").alias("bucket"))
+    buckets = placed.select("node", "n", F.explode("sketch").alias("bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = stored(buckets.join(shared, "bucket").select("bucket", "node"))
+    buckets = stored(buckets.join(shared, "bucket").select("bucket", "node", "n"))
     words = stored(scanned.select(F.col("row").alias("node"), "words").join(
-        buckets.select("node").distinct(), "node", "left_semi"))
+        broadcast_if_bounded(buckets.select("node").distinct()), "node", "left_semi"))
     roots = connected(_links(buckets, words, least))
     classed = placed.join(roots, "node", "left").select(
         "row", "id", "digest", F.coalesce("root", "node").alias("root"))

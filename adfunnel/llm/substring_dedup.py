@@ -18,18 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.common import WordHashes, gram_hashes, map_rows, raw_words, stored
-from adfunnel.llm.decontaminate import winnow
 
 WINDOW = 20
 # Words in the runs from which anchors are chosen.
-GRAM = 6
+GRAM = 8
 
 
 def anchors(words: np.ndarray, window: int = WINDOW, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all windows of a text."""
-    grams = gram_hashes(words, gram)
-    at = winnow(grams, window - gram + 1)
-    return at, grams[at].view(np.int64)
+    """The anchor of every window of a text, by the window's start, and where it stands."""
+    grams = gram_hashes(words, gram).view(np.int64)
+    run = window - gram + 1
+    if len(grams) < run:
+        return grams[:0], grams[:0]
+    at = np.lib.stride_tricks.sliding_window_view(grams, run).argmin(axis=1)
+    at += np.arange(len(at))
+    return grams[at], at
 
 
 def remaining_words(words: list[bytes], starts: list[int], window: int) -> list[bytes]:
@@ -59,8 +62,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
         def row(doc, text, key):
             words = raw_words(text)
-            return (doc, key, len(words), sha256(b" ".join(words)).hexdigest(),
-                    anchors(hashes.of(words), window)[1].tolist())
+            anchor, at = anchors(hashes.of(words), window)
+            # Neighbouring windows mostly share an anchor, which counts once.
+            once = np.diff(at, prepend=-1) != 0
+            return doc, key, len(words), sha256(b" ".join(words)).hexdigest(), anchor[once].tolist()
         return row
 
     scanned = stored(map_rows(texts, scan, f"id {kind}, key long, n_words long, kept_sha256 string, anchors array<long>"))
@@ -74,10 +79,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
         def row(doc, key, text, known):
             words = hashes.of(raw_words(text))
-            at, anchor = anchors(words, window)
-            at = at[np.isin(anchor, np.array(known, np.int64))]
-            starts = np.unique((at[:, None] - np.arange(window - GRAM + 1)).ravel())
-            starts = starts[(starts >= 0) & (starts <= len(words) - window)]
+            starts = np.flatnonzero(np.isin(anchors(words, window)[0], np.array(known, np.int64)))
             return doc, key, gram_hashes(words, window)[starts].view(np.int64).tolist(), starts.tolist()
         return row
 
