@@ -27,9 +27,10 @@ from adfunnel.operators.joins import broadcast_if_bounded
 GRAM = 5
 SIMILARITY = 0.8
 # Sketch values per text, and five-word runs in each. Texts that share 80 % of
-# their runs agree on a value with a chance of 0.8 ** 4, on none in 0.02 % of cases.
-VALUES = 16
-TAKEN = 4
+# their runs agree on a value with a chance of 0.8 ** 6, on none in 0.07 % of cases.
+# Fewer runs in a value would bring texts together that share a single line.
+VALUES = 24
+TAKEN = 6
 
 _ORDERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
 
