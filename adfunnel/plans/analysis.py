@@ -25,6 +25,7 @@ from adfunnel.operators import stages
 from adfunnel.operators.joins import lookup
 from adfunnel.plans.funnel import hourly_funnel
 from adfunnel.plans.report import daily_report, launched_fact
+from adfunnel.sources.fact_store import work_dir
 from adfunnel.sources.tables import read_log, read_table
 
 
@@ -557,6 +558,7 @@ def likelihood_recalibration(spark: SparkSession, tables_dir: str, max_iter: int
     ex = ex.join(installed, ex["bid__auction_id"] == installed["_aid"], "left") \
         .select("p", F.coalesce(F.col("_hit"), F.lit(0.0)).alias("y"),
                 F.log(F.col("p") / (F.lit(1.0) - F.col("p"))).alias("x"))
+    work_dir(spark)
     ex = ex.checkpoint(eager=True)
     data = VectorAssembler(inputCols=["x"], outputCol="features").transform(ex)
     model = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.0,

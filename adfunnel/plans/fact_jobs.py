@@ -16,14 +16,14 @@ from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfunnel.config import DEFAULT_EXPERIMENT, Experiment
 from adfunnel.plans.funnel import LOG_NAMES, hourly_funnel
 from adfunnel.sources.fact_store import HourlyFactTable, new_run_dir
-from adfunnel.sources.tables import read_log
+from adfunnel.sources.tables import dt_range, read_log
 
 HOUR_FORMAT = "%Y-%m-%dT%H:00:00Z"
 
@@ -46,26 +46,37 @@ def next_hour(label: str) -> str:
     return (t + timedelta(hours=1)).strftime(HOUR_FORMAT)
 
 
+def hour_ranges(hours: list[str]) -> list[tuple[str, str]]:
+    """``hours`` as ranges [start, end) of neighbouring hours."""
+    out: list[tuple[str, str]] = []
+    for hour in sorted(set(hours)):
+        if out and out[-1][1] == hour:
+            out[-1] = (out[-1][0], next_hour(hour))
+        else:
+            out.append((hour, next_hour(hour)))
+    return out
+
+
 def log_hour_bounds(spark: SparkSession, tables_dir: str) -> tuple[str, str] | None:
     """[first, last + 1h) of the arrival hours present in the four logs.
 
-    Reads only the ``dt`` column (min/max, answered from column statistics
-    where the format keeps them)."""
+    Reads only the ``dt`` column; values that do not begin with a date and an
+    hour do not count."""
     dts = reduce(DataFrame.unionByName,
                  [read_log(spark, tables_dir, name).select("dt") for name in LOG_NAMES])
-    lo, hi = dts.agg(F.min("dt"), F.max("dt")).first()
+    hour = F.try_to_timestamp(F.substring("dt", 1, 13), F.lit("yyyy-MM-dd'T'HH"))
+    lo, hi = dts.where(hour.isNotNull()).agg(F.min("dt"), F.max("dt")).first()
     if lo is None:
         return None
-    return lo, next_hour(hi)
+    return lo[:13] + ":00:00Z", next_hour(hi)
 
 
-def write_hourly_funnel(spark: SparkSession, tables_dir: str, fact_path: str, start: str,
-                        end: str, exp: Experiment = DEFAULT_EXPERIMENT) -> list[str]:
-    """Compute the funnel for ``[start, end)`` and replace those hours in the
-    stored fact. Returns the hours that have rows."""
+def write_hourly_funnel(spark: SparkSession, tables_dir: str, fact_path: str, start: str | None,
+                        end: str | None, exp: Experiment = DEFAULT_EXPERIMENT) -> list[str]:
+    """Compute the funnel for ``[start, end)``, open when None, and replace that
+    range in the stored fact. Returns the values of ``dt`` that have rows."""
     table = HourlyFactTable(spark, fact_path)
-    rows = hourly_funnel(spark, tables_dir, start, end, exp)
-    return table.replace_hours(rows, hour_labels(start, end))
+    return table.replace_range(hourly_funnel(spark, tables_dir, start, end, exp), start, end)
 
 
 _PROGRESS_SCHEMA = T.StructType([
@@ -101,9 +112,8 @@ def backfill_hourly_funnel(spark: SparkSession, tables_dir: str, fact_path: str,
     processed: list[str] = []
     for i in range(0, len(todo), hours_per_batch):
         batch = todo[i:i + hours_per_batch]
-        table = HourlyFactTable(spark, fact_path)
-        rows = hourly_funnel(spark, tables_dir, batch[0], next_hour(batch[-1]), exp, hours=batch)
-        table.replace_hours(rows, batch)
+        for first, stop in hour_ranges(batch):
+            write_hourly_funnel(spark, tables_dir, fact_path, first, stop, exp)
         spark.createDataFrame([(h, batch[0]) for h in batch], _PROGRESS_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(progress_path)
         processed.extend(batch)
@@ -118,12 +128,11 @@ def rerun_fact_hours(spark: SparkSession, tables_dir: str, fact_path: str, hours
     cleared; other hours are not touched. Running it twice gives the same
     table. Returns the stored rows of ``hours``.
     """
-    hours = sorted(set(hours))
-    table = HourlyFactTable(spark, fact_path)
-    if hours:
-        rows = hourly_funnel(spark, tables_dir, hours[0], next_hour(hours[-1]), exp, hours=hours)
-        table.replace_hours(rows, hours)
-    return table.read(hours=hours)
+    ranges = hour_ranges(hours)
+    for start, end in ranges:
+        write_hourly_funnel(spark, tables_dir, fact_path, start, end, exp)
+    asked = reduce(Column.__or__, [dt_range(*r) for r in ranges], F.lit(False))
+    return HourlyFactTable(spark, fact_path).read().where(asked)
 
 
 # ---------------------------------------------------------------------------
@@ -132,33 +141,34 @@ def rerun_fact_hours(spark: SparkSession, tables_dir: str, fact_path: str, hours
 
 def hourly_funnel_stored(spark: SparkSession, tables_dir: str,
                          exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Hourly funnel over every arrival hour of the logs, written as the
-    stored fact (one partition per hour); returns the stored rows."""
+    """Hourly funnel over everything in the logs, written as the stored fact
+    (one partition per hour); returns the stored rows."""
     path = new_run_dir(spark, "hourly_fact")
-    bounds = log_hour_bounds(spark, tables_dir)
-    table = HourlyFactTable(spark, path)
-    if bounds is not None:
-        write_hourly_funnel(spark, tables_dir, path, bounds[0], bounds[1], exp)
-    return table.read()
+    write_hourly_funnel(spark, tables_dir, path, None, None, exp)
+    return HourlyFactTable(spark, path).read()
 
 
 def hourly_funnel_backfill(spark: SparkSession, tables_dir: str,
                            exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Backfill of every arrival hour of the logs in weekly batches."""
+    """Backfill of every arrival hour of the logs in weekly batches, then of
+    what lies outside them because its ``dt`` is no hour."""
     path = new_run_dir(spark, "hourly_fact_backfill")
-    bounds = log_hour_bounds(spark, tables_dir)
-    table = HourlyFactTable(spark, path)
-    if bounds is not None:
-        backfill_hourly_funnel(spark, tables_dir, path, bounds[0], bounds[1], exp=exp)
-    return table.read()
+    start, end = log_hour_bounds(spark, tables_dir) or ("", "")
+    if end:
+        backfill_hourly_funnel(spark, tables_dir, path, start, end, exp=exp)
+    for first, stop in ((None, start), (end, None)):
+        outside = [read_log(spark, tables_dir, name, first, stop).select("dt") for name in LOG_NAMES]
+        if not reduce(DataFrame.unionByName, outside).isEmpty():
+            write_hourly_funnel(spark, tables_dir, path, first, stop, exp)
+    return HourlyFactTable(spark, path).read()
 
 
 def rerun_all_fact_hours(spark: SparkSession, tables_dir: str,
                          exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Store the fact, then recompute every hour of it from the current logs."""
     path = new_run_dir(spark, "hourly_fact_rerun")
+    write_hourly_funnel(spark, tables_dir, path, None, None, exp)
     bounds = log_hour_bounds(spark, tables_dir)
-    if bounds is None:
-        return HourlyFactTable(spark, path).read()
-    write_hourly_funnel(spark, tables_dir, path, bounds[0], bounds[1], exp)
-    return rerun_fact_hours(spark, tables_dir, path, hour_labels(*bounds), exp)
+    if bounds:
+        rerun_fact_hours(spark, tables_dir, path, hour_labels(*bounds), exp)
+    return HourlyFactTable(spark, path).read()

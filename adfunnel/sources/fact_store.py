@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -114,22 +115,37 @@ class HourlyFactTable:
         return df
 
     def replace_hours(self, rows: DataFrame, hours: list[str]) -> list[str]:
-        """Make the stored rows of each hour in ``hours`` equal ``rows`` of that hour.
+        """Make the stored rows of each ``dt`` in ``hours`` equal ``rows`` of that ``dt``.
 
         Rows of other hours are ignored. Returns the hours that now have
         rows. Hours outside ``hours`` are not touched.
         """
         wanted = set(hours)
-        stored = wanted.intersection(self.stored_hours())
-        rows = rows.select(*FACT_COLUMNS).where(F.col("dt").isin(*sorted(wanted)))
+        return self._replace(rows.where(F.col("dt").isin(*sorted(wanted))), wanted.__contains__, len(wanted))
+
+    def replace_range(self, rows: DataFrame, start: str | None, end: str | None) -> list[str]:
+        """Make all stored rows with ``start <= dt < end`` (as text, open when
+        None) equal ``rows`` in that range, also where ``dt`` is not on the hour."""
+        def covered(dt: str) -> bool:
+            return (start is None or dt >= start) and (end is None or dt < end)
+
+        slots = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._replace(rows.where(dt_range(start, end)), covered, slots)
+
+    def _replace(self, rows: DataFrame, covered: Callable[[str], bool], hours: int) -> list[str]:
+        """Store ``rows`` and clear every other partition that is ``covered``;
+        ``hours`` is about how many partitions are written."""
+        rows = rows.select(*FACT_COLUMNS)
+        stored = set(filter(covered, self.stored_hours()))
         if not stored:
             # None of the hours is stored yet, so none can need clearing:
             # write in one pass.
             with _dynamic_overwrite(self.spark):
-                _by_hour(rows, len(wanted)).write.insertInto(self.name, overwrite=True)
-            return sorted(wanted.intersection(self.stored_hours()))
+                _by_hour(rows, hours).write.insertInto(self.name, overwrite=True)
+            return sorted(filter(covered, self.stored_hours()))
         # Materialise once in the shared checkpoint folder: the result is read
         # twice (its hours, then the write) and must not be recomputed between.
+        work_dir(self.spark)
         staged = rows.checkpoint(eager=True)
         written = sorted(r[0] for r in staged.select("dt").distinct().collect())
         if written:

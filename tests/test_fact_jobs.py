@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from adfunnel.plans import fact_jobs
 from adfunnel.plans.funnel import hourly_funnel
 from adfunnel.schemas import TABLE_SCHEMAS
 from adfunnel.sources.fact_store import HourlyFactTable
+from adfunnel.sources.tables import read_table
 
 START, END = "2023-08-20T00:00:00Z", "2023-08-20T06:00:00Z"
 
@@ -83,3 +85,26 @@ def test_hour_labels():
     assert fact_jobs.hour_labels("2023-08-20T22:00:00Z", "2023-08-21T01:00:00Z") == [
         "2023-08-20T22:00:00Z", "2023-08-20T23:00:00Z", "2023-08-21T00:00:00Z"]
     assert fact_jobs.hour_labels("2023-08-20T22:00:00Z", "2023-08-20T22:00:00Z") == []
+
+
+def test_rows_between_hours_are_stored(spark, small_dir, tmp_path):
+    """Arrival times that are not on the hour, or no time at all, are kept by
+    every way of storing the fact. The altered times are made up for the test."""
+    tables = tmp_path / "tables"
+    shutil.copytree(small_dir, tables, ignore=shutil.ignore_patterns("impression_log.parquet"))
+    odd = F.when(F.col("impression_id") % 3 == 0, F.regexp_replace("dt", ":00:00Z", ":30:00Z")).when(
+        F.col("impression_id") % 50 == 1, "unknown").otherwise(F.col("dt"))
+    spark.read.parquet(f"{small_dir}/impression_log.parquet").withColumn("dt", odd).write.parquet(
+        str(tables / "impression_log.parquet"))
+    expected = {r["dt"]: r["n"] for r in hourly_funnel(spark, str(tables)).groupBy("dt").agg(
+        F.sum("impressions").alias("n")).collect()}
+    assert any(":30:" in dt for dt in expected) and "unknown" in expected
+    for job in (fact_jobs.hourly_funnel_stored, fact_jobs.hourly_funnel_backfill, fact_jobs.rerun_all_fact_hours):
+        stored = job(spark, str(tables)).groupBy("dt").agg(F.sum("impressions").alias("n"))
+        assert {r["dt"]: r["n"] for r in stored.collect()} == expected
+
+
+def test_daily_tables_in_folders_by_day(spark, small_dir, tmp_path):
+    flat = read_table(spark, small_dir, "crm_campaigns")
+    flat.write.partitionBy("dt").parquet(str(tmp_path / "crm_campaigns.parquet"))
+    assert _rows(read_table(spark, str(tmp_path), "crm_campaigns")) == _rows(flat)
