@@ -83,6 +83,7 @@ def _in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("at"))
     at = rows.select(F.col("at").cast("double").alias("key"), "at")
     bounds = sorted(set(at.approxQuantile("key", [i / runs for i in range(1, runs)], 0.2 / runs)))
+    bounds = bounds or [0.0]
     cut = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="key", outputCol="run")
     heads = cut.transform(at).groupBy("run").agg(F.max("at").alias("at")).orderBy(F.desc("run")).collect()
     if not heads:
