@@ -14,7 +14,6 @@ the work grows with the size of a group and not with its square.
 
 from __future__ import annotations
 
-from functools import reduce
 from hashlib import md5
 
 import numpy as np
@@ -27,12 +26,15 @@ from adfunnel.operators.joins import broadcast_if_bounded
 GRAM = 5
 SIMILARITY = 0.8
 # Sketch values per text, and five-word runs in each. Texts that share 80 % of
-# their runs agree on a value with a chance of 0.8 ** 6, on none in 0.07 % of cases.
-# Fewer runs in a value would bring texts together that share a single line.
-VALUES = 24
-TAKEN = 6
+# their runs agree on a value with a chance of 0.8 ** 10, on none in 0.07 % of cases.
+# Texts that share half of their runs, as short texts with a common passage do,
+# meet in 6 % of cases. Fewer runs in a value would bring many more of them together.
+VALUES = 64
+TAKEN = 10
 
 _ORDERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
+# Runs times orders that are ranked at a time, which bounds the memory for long texts.
+_BLOCK = 1 << 18
 
 
 def order_minhash(words: np.ndarray) -> np.ndarray:
@@ -48,13 +50,19 @@ def order_minhash(words: np.ndarray) -> np.ndarray:
         before = np.empty(len(grams), np.uint64)
         before[order] = at - np.maximum.accumulate(np.where(first, at, 0))
         grams = mix(grams + before)
-    placed = (grams ^ _ORDERS) * np.uint64(0xD6E8FEB86659FD93)
+    step = max(1, _BLOCK // len(grams))
+    return np.concatenate([_sketch_values(grams, _ORDERS[i:i + step]) for i in range(0, VALUES, step)])
+
+
+def _sketch_values(grams: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """For each random order, a hash of its smallest runs as they follow in the text."""
+    placed = (grams ^ orders) * np.uint64(0xD6E8FEB86659FD93)
     placed ^= placed >> np.uint64(32)
     placed *= np.uint64(0xD6E8FEB86659FD93)
     if len(grams) > TAKEN:
         smallest = np.sort(np.argpartition(placed, TAKEN, axis=1)[:, :TAKEN], axis=1)
         placed = np.take_along_axis(placed, smallest, axis=1)
-    value = _ORDERS[:, 0]
+    value = orders[:, 0]
     for column in placed.T:
         value = mix(value * np.uint64(3) + column)
     return value.view(np.int64)
@@ -114,31 +122,40 @@ def _anchored_edits(a: np.ndarray, b: np.ndarray, most: int) -> int:
     return int(np.maximum(np.maximum(gap_a, gap_b), shift).clip(0).sum())
 
 
-def _aligned(a: np.ndarray, b: np.ndarray, most: int) -> bool:
-    """Alignment within a band: for each number of edits, how far ``a`` can be
-    matched on every diagonal (a shift of ``b`` against ``a``)."""
-    a = np.append(a.astype(np.int64), -1)
-    b = np.append(b.astype(np.int64), -2)
-    goal = len(b) - len(a)
-    shifts = np.arange(-most - 1, most + 2)
-    reach = np.full(len(shifts), -2)
-    reach[most + 1] = -1
-    for edits in range(most + 1):
-        near = slice(most + 1 - edits, most + 2 + edits)
-        now = reach.copy()
-        now[near] = reach[near] + 1
-        now[1:] = np.maximum(now[1:], reach[:-1])
-        now[:-1] = np.maximum(now[:-1], reach[1:] + 1)
-        now = np.minimum(now, np.minimum(len(a) - 1, len(b) - 1 - shifts))
-        now[(now < 0) | (now + shifts < 0)] = -2
-        going = np.flatnonzero(now >= 0)
-        while len(going):
-            going = going[a[now[going]] == b[now[going] + shifts[going]]]
-            now[going] += 1
-        if now[goal + most + 1] >= len(a) - 1:
-            return True
-        reach = now
-    return False
+def _aligned(a: np.ndarray, b: np.ndarray, most: int, columns: int = 1024) -> bool:
+    """Alignment within a band: whether at most ``most`` edits lead from ``a`` to ``b``.
+
+    The table of edit distances is filled column by column (a word of ``b``),
+    but only ``most`` rows to both sides of the diagonal. Neighbouring cells
+    differ by one at most, so a column is two integers with a bit for each row:
+    where the distance rises from the row before, and where it falls."""
+    if len(a) < len(b):
+        a, b = b, a
+    edits = len(a) - len(b)
+    end = edits + most
+    band = (1 << 2 * most + 1) - 1
+    rises, falls = band ^ (1 << most) - 1, 0
+    for start in range(0, len(b), columns):
+        words, top = b[start:start + columns].tolist(), start - most
+        rows = len(words) + 2 * most
+        places = {w: bytearray(rows // 8 + 1) for w in words}
+        for row, word in enumerate(a[max(top, 0):top + rows].tolist(), max(-top, 0)):
+            if word in places:
+                places[word][row >> 3] |= 1 << (row & 7)
+        places = {w: int.from_bytes(bits, "little") for w, bits in places.items()}
+        for shift, word in enumerate(words):
+            equal = places[word] >> shift & band
+            # Cells as far as their upper left neighbour.
+            free = ((equal & rises) + rises ^ rises | equal | falls) & band
+            if not free >> end & 1:
+                edits += 1
+                if edits > most:
+                    return False
+            right_rises, right_falls = falls | band ^ (free | rises), free & rises
+            # The band moves down a row with each column.
+            free >>= 1
+            rises, falls = right_falls | band ^ (free | right_rises), free & right_rises
+    return edits <= most
 
 
 def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -176,40 +193,44 @@ def _compared(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
                            "node long, pivot long, similar boolean"))
 
 
-def _links(buckets: DataFrame, words: DataFrame, least: float) -> DataFrame | None:
-    """Similar pairs among the nodes that share a bucket.
+def _classes(buckets: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """The nodes of ``buckets`` (bucket, node, n) that are similar to others,
+    each with the smallest node of its class.
 
-    In every round, a few nodes of each bucket that resemble no pivot so far
-    become pivots, and all others of the bucket are compared with them. This
-    ends when each node has been a pivot or resembles one. Later rounds, in
-    which little is left, take more pivots at a time.
+    In every round, a few nodes of each bucket become pivots and are compared
+    with those of its nodes that are not in their class yet. The next pivots
+    come from nodes outside the classes of all earlier ones. This ends when each
+    node has been a pivot or is in the class of one. Later rounds, in which
+    little is left, take more pivots at a time.
     """
-    members = buckets.withColumn("open", F.lit(True))
-    links, pivots_each = [], 1
+    members = buckets.withColumns({"root": F.col("node"), "open": F.lit(True)})
+    roots, pivots_each = None, 1
     while True:
         slot = F.pmod(F.xxhash64("node"), F.lit(pivots_each))
         pivots = members.where("open").groupBy("bucket", slot.alias("slot")).agg(
-            F.min(F.struct("node", "n")).alias("p")).select("bucket", F.col("p.node").alias("pivot"), F.col("p.n").alias("m"))
+            F.min(F.struct("node", "n", "root")).alias("p")).select(
+            "bucket", F.col("p.node").alias("pivot"), F.col("p.n").alias("m"), F.col("p.root").alias("pivot_root"))
+        pivots = stored(pivots)
         # Texts whose lengths differ by more cannot be similar.
-        pairs = stored(members.join(pivots, "bucket").where(
-            F.least("n", "m") >= F.greatest("n", "m") * least - 1).select("bucket", "node", "pivot"))
-        high, low = F.greatest("node", "pivot"), F.least("node", "pivot")
-        asked = pairs.where("node != pivot").select(high.alias("node"), low.alias("pivot")).distinct()
-        compared = _compared(asked, words, least)
-        similar = compared.where("similar").select("node", "pivot")
-        links.append(similar)
-        alike = pairs.withColumns({"high": high, "low": low}).join(
-            similar.toDF("high", "low"), ["high", "low"]).select("bucket", "node", F.lit(False).alias("was_pivot"))
-        done = alike.unionByName(pairs.where("node = pivot").select("bucket", "node", F.lit(True).alias("was_pivot")))
-        done = done.groupBy("bucket", "node").agg(F.max("was_pivot").alias("was_pivot"))
-        members = members.join(done, ["bucket", "node"], "left").where("not coalesce(was_pivot, false)").withColumn(
-            "open", F.col("open") & F.col("was_pivot").isNull()).drop("was_pivot")
+        asked = members.join(pivots, "bucket").where("root != pivot_root").where(
+            F.least("n", "m") >= F.greatest("n", "m") * least - 1).select(
+            F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot")).distinct()
+        similar = _compared(asked, words, least).where("similar").select("node", "pivot")
+        if roots is not None:
+            similar = similar.unionByName(roots.withColumnRenamed("root", "pivot"))
+        roots = connected(similar)
+        members = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        used = pivots.select("bucket", F.col("pivot").alias("node")).join(roots, "node", "left").select(
+            "bucket", F.coalesce("root", "node").alias("root")).distinct().withColumn("met", F.lit(True))
+        members = members.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
+        members = members.join(used, ["bucket", "root"], "left").select(
+            "bucket", "node", "n", "root", (F.col("open") & F.col("met").isNull()).alias("open"))
         # Buckets without open nodes, or with a single node, are done.
         going = members.groupBy("bucket").agg(F.max("open").alias("any"), F.count(F.lit(1)).alias("size"))
         members = stored(members.join(going.where("any and size > 1").select("bucket"), "bucket"))
         if members.isEmpty():
-            return reduce(DataFrame.unionByName, links).distinct()
-        pivots_each = min(4 * pivots_each, 64)
+            return roots
+        pivots_each = min(8 * pivots_each, 512)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -254,7 +275,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     buckets = stored(buckets.join(shared, "bucket").select("bucket", "node", "n"))
     words = stored(scanned.select(F.col("row").alias("node"), "words").join(
         broadcast_if_bounded(buckets.select("node").distinct()), "node", "left_semi"))
-    roots = connected(_links(buckets, words, least))
+    roots = _classes(buckets, words, least)
     classed = placed.join(roots, "node", "left").select(
         "row", "id", "digest", F.coalesce("root", "node").alias("root"))
     order = F.struct(F.col("id").isNull(), F.col("id").alias("id"), F.col("row").alias("row"))

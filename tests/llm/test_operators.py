@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -111,6 +113,38 @@ def test_near_copies(docs, empty):
     assert rows(near_dedup.find_near_copies(empty)) == []
 
 
+def plain_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_alignment_within_a_band():
+    pick = random.Random(5)
+    for _ in range(400):
+        a = [pick.randrange(9) for _ in range(pick.randrange(30))]
+        b = [w if pick.random() < 0.8 else pick.randrange(9) for w in a if pick.random() < 0.9]
+        b[3:3] = [pick.randrange(9) for _ in range(pick.randrange(4))]
+        edits, both = plain_edits(a, b), (np.array(a, "<u2"), np.array(b, "<u2"))
+        for most in range(abs(len(a) - len(b)), 12):
+            assert near_dedup._aligned(*both, most, columns=7) == (edits <= most)
+        assert near_dedup.edit_similar(*both) == (edits <= 0.2 * max(len(a), len(b)) + 1e-9)
+
+
+def test_near_copies_in_large_groups(spark):
+    """Many copies with a few changed words are one class; texts that share only a passage are not."""
+    pick = random.Random(6)
+    base = [f"w{pick.randrange(5000)}" for _ in range(150)]
+    near = [" ".join(w if pick.random() > 0.03 else "changed" for w in base) for _ in range(150)]
+    other = [" ".join([*base[:60], *(f"v{pick.randrange(5000)}" for _ in range(60))]) for _ in range(150)]
+    found = rows(near_dedup.find_near_copies(spark.createDataFrame(list(enumerate(near + other)), "doc_id long, text string")))
+    assert {r["class_id"] for r in found if r["doc_id"] < 150} == {0}
+    assert len({r["class_id"] for r in found}) == 151
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
 
