@@ -71,18 +71,19 @@ def _sketch_values(grams: np.ndarray, orders: np.ndarray) -> np.ndarray:
 def edit_similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
     """Whether replacing, adding and removing single words turns ``a`` into
     ``b`` in at most ``1 - least`` times the length of the longer one."""
-    most = int((1 - least) * max(len(a), len(b)) + 1e-9)
-    if abs(len(a) - len(b)) > most:
+    longer = max(len(a), len(b))
+    most = int((1 - least) * longer + 1e-9)
+    # Each edit changes one word, so all others must stand in both texts.
+    if min(len(a), len(b)) < longer - most or _common_words(a, b) < longer - most:
         return False
-    if _shifted_edits(a, b) <= most:
-        return True
-    if len(a) > 1 and len(b) > 1:
-        # Each edit changes two pairs of neighbouring words at most.
-        pairs = [np.unique(_runs(x, 2), return_counts=True) for x in (a, b)]
-        _, i, j = np.intersect1d(pairs[0][0], pairs[1][0], True, return_indices=True)
-        if np.minimum(pairs[0][1][i], pairs[1][1][j]).sum() < max(len(a), len(b)) - 1 - 2 * most:
-            return False
-    return _anchored_edits(a, b, most) <= most or _aligned(a, b, most)
+    return _shifted_edits(a, b) <= most or _anchored_edits(a, b, most) <= most or _aligned(a, b, most)
+
+
+def _common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words the texts share in any order, each as often as both have it."""
+    a, b = np.sort(a), np.sort(b)
+    before = np.arange(len(b)) - np.searchsorted(b, b)
+    return int((before < np.searchsorted(a, b, "right") - np.searchsorted(a, b)).sum())
 
 
 def _shifted_edits(a: np.ndarray, b: np.ndarray) -> int:
@@ -94,17 +95,12 @@ def _shifted_edits(a: np.ndarray, b: np.ndarray) -> int:
     return int((left + right[::-1]).min()) + abs(len(a) - len(b))
 
 
-def _runs(words: np.ndarray, n: int) -> np.ndarray:
-    """A number for every run of ``n`` neighbouring words, by its first position."""
-    return gram_hashes(words, n) if n > 2 else words[:-1].astype(np.uint64) << np.uint64(32) | words[1:]
-
-
 def _anchored_edits(a: np.ndarray, b: np.ndarray, most: int) -> int:
     """Edits that suffice when the runs of three words that both texts have once
     stay as they are, and everything between them is replaced."""
     found = []
     for x in (a, b):
-        runs, first, times = np.unique(_runs(x, 3), return_index=True, return_counts=True)
+        runs, first, times = np.unique(gram_hashes(x, 3), return_index=True, return_counts=True)
         found.append((runs[times == 1], first[times == 1]))
     _, i, j = np.intersect1d(found[0][0], found[1][0], True, return_indices=True)
     i, j = found[0][1][i], found[1][1][j]
