@@ -9,6 +9,8 @@ size, or twice, gives the same table; older hours simply lose.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-# The stored table: one folder per merge, named version=<n>.
-VERSIONED_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("version", T.LongType())])
+# Finished merges: the version each one made, and the folder that holds it.
+VERSIONS_SCHEMA = "version long, folder string"
 
 
 def reduce_state(rows: DataFrame) -> DataFrame:
@@ -45,46 +47,48 @@ def snapshot_rows(snapshots: DataFrame) -> DataFrame:
                             "current_optimization_state")
 
 
-def _versions(spark: SparkSession, state_path: str) -> DataFrame | None:
+def _newest(spark: SparkSession, state_path: str) -> tuple[int, str] | None:
+    """Version and folder of the last finished merge."""
     try:
-        return spark.read.schema(VERSIONED_SCHEMA).parquet(state_path)
+        versions = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{state_path}/versions")
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+    return versions.agg(F.max(F.struct("version", "folder"))).first()[0]
 
 
 def latest_version(spark: SparkSession, state_path: str) -> int | None:
-    """Number of the newest stored version (read from folder names only)."""
-    versions = _versions(spark, state_path)
-    if versions is None:
-        return None
-    return versions.agg(F.max("version")).first()[0]
+    """Number of the newest stored version."""
+    newest = _newest(spark, state_path)
+    return None if newest is None else newest[0]
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
     """The newest version of the stored current-state table."""
-    v = latest_version(spark, state_path)
-    if v is None:
+    newest = _newest(spark, state_path)
+    if newest is None:
         return None
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/version={v}")
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/{newest[1]}")
 
 
 def merge_snapshots(spark: SparkSession, state_path: str, snapshots: DataFrame) -> int:
     """Upsert new snapshot rows into the stored current-state table by id.
 
-    Each merge writes the merged table as a new version folder next to the
-    previous ones and never rewrites an existing version, so a merge that
-    dies half-way leaves the last complete version readable; running it again
-    gives the same table. Returns the new version number.
+    Each attempt writes the merged table to a folder of its own, and only a
+    complete one is entered in the list of versions. A merge that dies half-way
+    leaves the last complete version in force, and can simply be run again.
+    Returns the new version number.
     """
-    v = latest_version(spark, state_path)
-    current = read_state(spark, state_path)
+    newest = _newest(spark, state_path)
     rows = snapshot_rows(snapshots)
-    if current is not None:
-        rows = rows.unionByName(current)
-    new = 0 if v is None else v + 1
-    reduce_state(rows).write.mode("errorifexists").parquet(f"{state_path}/version={new}")
+    if newest is not None:
+        rows = rows.unionByName(read_state(spark, state_path))
+    new = 0 if newest is None else newest[0] + 1
+    folder = f"state-{uuid.uuid4().hex}"
+    reduce_state(rows).write.parquet(f"{state_path}/{folder}")
+    entry = spark.createDataFrame([(new, folder)], VERSIONS_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{state_path}/versions")
     return new
 
 
