@@ -1,11 +1,11 @@
-"""Near-duplicate documents by Order MinHash and banded alignment.
+"""Near-duplicate documents by an exact prefix filter and banded alignment.
 
-A text is a series of five-word runs, each labelled with how often it occurred
-before. One sketch value takes the few runs that are smallest under a random
-order and hashes them in the order in which they stand in the text, so texts
-agree on a value when they share runs in the same order: when few edits turn
-one into the other. Texts that share a value are candidates, and an alignment
-of their words within a band decides.
+An edit of one word changes two pairs of neighbouring words at most, so texts
+within the limit on edits share a known number of pairs. If each text is looked
+up by so many of its pairs that fewer than this number are left out, similar
+texts always meet, whatever was edited and however short they are. All texts
+leave out their most frequent pairs, so others rarely meet. Texts that share a
+pair are candidates, and an alignment of their words within a band decides.
 
 Copies with the same text are taken together first. Within a group of
 candidates, texts are compared with a few pivots instead of with each other, so
@@ -14,58 +14,49 @@ the work grows with the size of a group and not with its square.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import md5
+from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.common import WordHashes, gram_hashes, map_rows, mix, plain_words, stored
 from adfunnel.operators.joins import broadcast_if_bounded
 
-GRAM = 5
 SIMILARITY = 0.8
-# Sketch values per text, and five-word runs in each. Texts that share 80 % of
-# their runs agree on a value with a chance of 0.8 ** 10, on none in 0.07 % of cases.
-# Texts that share half of their runs, as short texts with a common passage do,
-# meet in 6 % of cases. Fewer runs in a value would bring many more of them together.
-VALUES = 64
-TAKEN = 10
-
-_ORDERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
-# Runs times orders that are ranked at a time, which bounds the memory for long texts.
-_BLOCK = 1 << 18
-
-
-def order_minhash(words: np.ndarray) -> np.ndarray:
-    """Sketch values of a text given as word hashes; none for an empty text."""
-    if not len(words):
-        return np.empty(0, np.int64)
-    grams = gram_hashes(words, min(GRAM, len(words)))
-    order = np.argsort(grams, kind="stable")
-    ranked = grams[order]
-    first = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-    if not first.all():
-        at = np.arange(len(grams))
-        before = np.empty(len(grams), np.uint64)
-        before[order] = at - np.maximum.accumulate(np.where(first, at, 0))
-        grams = mix(grams + before)
-    step = max(1, _BLOCK // len(grams))
-    return np.concatenate([_sketch_values(grams, _ORDERS[i:i + step]) for i in range(0, VALUES, step)])
-
-
-def _sketch_values(grams: np.ndarray, orders: np.ndarray) -> np.ndarray:
-    """For each random order, a hash of its smallest runs as they follow in the text."""
-    placed = (grams ^ orders) * np.uint64(0xD6E8FEB86659FD93)
-    placed ^= placed >> np.uint64(32)
-    placed *= np.uint64(0xD6E8FEB86659FD93)
-    if len(grams) > TAKEN:
-        smallest = np.sort(np.argpartition(placed, TAKEN, axis=1)[:, :TAKEN], axis=1)
-        placed = np.take_along_axis(placed, smallest, axis=1)
-    value = orders[:, 0]
-    for column in placed.T:
-        value = mix(value * np.uint64(3) + column)
-    return value.view(np.int64)
+# Places of the table that counts runs, in parts that are added up separately.
+# Runs that share a place look more frequent than they are, which costs needless
+# comparisons but loses none.
+PLACES = 1 << 23
+PARTS = 64
+_MOST = 2**16 - 1
+
+
+def run_keys(words: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
+    """32-bit keys of the runs of neighbouring words by which a text, given as
+    16-bit word hashes, is looked up. A repeated run has a new key each time."""
+    # From three quarters on, similar texts always share a pair of words, below only single ones.
+    keys = gram_hashes(words, min(2 if least >= 0.75 else 1, len(words))) if len(words) else np.empty(0, np.uint64)
+    keys.sort()
+    before = np.arange(len(keys)) - np.searchsorted(keys, keys)
+    return (mix(keys + before.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
+def rarest_keys(words: np.ndarray, counts: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
+    """The keys by which a text meets all similar ones: the rarest by ``counts``,
+    without those that no other text has."""
+    keys = run_keys(words, least)
+    if not len(keys):
+        return keys
+    length = 2 if least >= 0.75 else 1
+    # Keys that the text shares with any similar one, which is as long or longer.
+    common = max(1, ceil(len(words) * (1 - length * (1 - least)) - length + 1 - 1e-6))
+    times = counts[keys % np.uint32(len(counts))]
+    taken = np.lexsort((keys, times))[:len(keys) - common + 1]
+    return keys[taken[times[taken] > 1]]
 
 
 def edit_similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
@@ -155,24 +146,86 @@ def _aligned(a: np.ndarray, b: np.ndarray, most: int, columns: int = 1024) -> bo
 
 
 def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """A numbered row for each document: its id, text digest, sketch, number of
-    words, and the words as 16-bit hashes, which is enough to align two texts."""
+    """A numbered row for each document: its id, text digest, number of words,
+    and the words as 16-bit hashes, which is enough to align two texts."""
     def make():
         hashes = WordHashes()
 
         def row(doc, text):
             text = text or ""
             words = hashes.of(plain_words(text))
-            return (doc, md5(text.encode()).hexdigest(), order_minhash(words).tolist(), len(words),
-                    words.astype("<u2").tobytes())
+            return doc, md5(text.encode()).hexdigest(), len(words), words.astype("<u2").tobytes()
         return row
 
     kind = docs.schema[id_col].dataType.simpleString()
-    found = map_rows(docs.select(id_col, text_col), make,
-                     f"id {kind}, digest string, sketch array<long>, n int, words binary")
+    found = map_rows(docs.select(id_col, text_col), make, f"id {kind}, digest string, n int, words binary")
     return stored(found.withColumn("row", F.monotonically_increasing_id()))
 
 
+def _key_counts(words: DataFrame, least: float) -> np.ndarray:
+    """How often the keys of each place occur in ``words``, up to a limit.
+
+    Tasks count on their own, and the parts of their tables are added up in
+    parallel. The size of the result does not depend on the number of texts."""
+    size = PLACES // PARTS
+
+    def packed(part: int, counts: np.ndarray) -> pa.RecordBatch:
+        data = pa.compress(np.minimum(counts, _MOST).astype("<u2").tobytes(), "zstd", asbytes=True)
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([data], pa.binary())], ["part", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, waiting, n = np.zeros(PLACES, np.uint32), [], 0
+
+        def add() -> None:
+            places, times = np.unique(np.concatenate(waiting) % np.uint32(PLACES), return_counts=True)
+            total[places] += times.astype(np.uint32)
+            waiting.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                waiting.append(run_keys(np.frombuffer(text.as_py(), "<u2"), least))
+                n += len(waiting[-1])
+                if n > 1 << 20:
+                    add()
+                    n = 0
+        if waiting:
+            add()
+        if total.any():
+            for part in range(PARTS):
+                yield packed(part, total[part * size:(part + 1) * size])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, data in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = np.frombuffer(pa.decompress(data, 2 * size, "zstd", asbytes=True), "<u2")
+                total[part] = np.minimum(total.get(part, 0) + counts.astype(np.uint32), _MOST)
+        for part, counts in total.items():
+            yield packed(part, counts)
+
+    schema = "part int, counts binary"
+    found = words.select("words").mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add_up, schema)
+    counts = np.zeros((PARTS, size), np.uint16)
+    for part, data in found.collect():
+        counts[part] = np.frombuffer(pa.decompress(bytes(data), 2 * size, "zstd", asbytes=True), "<u2")
+    return counts.ravel()
+
+
+def _buckets(texts: DataFrame, least: float) -> DataFrame:
+    """``texts`` (node, n, words) by the keys that at least two of them are looked up by."""
+    counts = texts.sparkSession.sparkContext.broadcast(_key_counts(texts, least))
+
+    def make():
+        def row(node, n, words):
+            return node, n, rarest_keys(np.frombuffer(words, "<u2"), counts.value, least).view(np.int32)
+        return row
+
+    keyed = map_rows(texts.select("node", "n", "words"), make, "node long, n int, keys array<int>")
+    buckets = stored(keyed.select("node", "n", F.explode("keys").alias("bucket")))
+    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
+    return stored(buckets.join(shared, "bucket").select("bucket", "node", "n"))
+
+
 def _compared(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     """``pairs`` (node, pivot) with whether their texts are similar."""
     both = pairs.join(words, "node").join(words.toDF("pivot", "pivot_words"), "pivot")
@@ -263,13 +316,12 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     without an id is kept only if its class has no other.
     """
     scanned = _scanned(docs, id_col, text_col)
-    nodes = scanned.groupBy("digest").agg(F.min("row").alias("node"))
-    placed = stored(scanned.select("row", "id", "digest", "n", "sketch").join(nodes, "digest").withColumn(
-        "sketch", F.when(F.col("row") == F.col("node"), F.col("sketch"))))
-    buckets = placed.select("node", "n", F.explode("sketch").alias("bucket"))
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = stored(buckets.join(shared, "bucket").select("bucket", "node", "n"))
-    words = stored(scanned.select(F.col("row").alias("node"), "words").join(
+    nodes = stored(scanned.groupBy("digest").agg(F.min("row").alias("node")))
+    placed = scanned.select("row", "id", "digest").join(nodes, "digest")
+    texts = scanned.select(F.col("row").alias("node"), "n", "words").join(
+        broadcast_if_bounded(nodes.select("node")), "node", "left_semi")
+    buckets = _buckets(texts, least)
+    words = stored(texts.select("node", "words").join(
         broadcast_if_bounded(buckets.select("node").distinct()), "node", "left_semi"))
     roots = _classes(buckets, words, least)
     classed = placed.join(roots, "node", "left").select(

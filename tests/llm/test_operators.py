@@ -145,6 +145,32 @@ def test_near_copies_in_large_groups(spark):
     assert len({r["class_id"] for r in found}) == 151
 
 
+def test_near_copies_with_scattered_edits_and_in_short_texts(spark):
+    """Texts meet however the allowed edits are spread, and however short they are."""
+    pick = random.Random(7)
+    texts = []
+    for n in [*range(5, 16), *[100] * 20]:
+        base = [f"w{pick.randrange(5000)}" for _ in range(n)]
+        edited = [*base, "added"] if n < 16 else [w if i % 5 else f"v{i}" for i, w in enumerate(base)]
+        texts += [" ".join(base), " ".join(edited)]
+    found = rows(near_dedup.find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i // 2 * 2 for i in range(len(texts))}
+
+
+@pytest.mark.parametrize("least", [0.5, 0.75, 0.8, 0.9])
+def test_similar_texts_share_a_key(least):
+    pick, counts = random.Random(8), np.full(64, 2, np.uint16)
+    for _ in range(2000):
+        a = [pick.randrange(60) for _ in range(pick.randrange(1, 40))]
+        b = list(a)
+        for _ in range(pick.randrange(1 + int((1 - least) * len(a) * 1.3))):
+            at = pick.randrange(len(b) + 1)
+            b[at:at + pick.randrange(2)] = [pick.randrange(60)] * pick.randrange(2)
+        a, b = np.array(a, "<u2"), np.array(b, "<u2")
+        if len(b) and near_dedup.edit_similar(a, b, least):
+            assert np.intersect1d(near_dedup.rarest_keys(a, counts, least), near_dedup.rarest_keys(b, counts, least)).size
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
 
