@@ -3,7 +3,7 @@
 A sketch keeps every shingle hash below a fixed fraction of the hash range. It
 grows with the text, so two sketches estimate how much of one text lies in the
 other even when their lengths are very unequal, and the sketch of a merged
-collection is the union of the sketches.
+collection follows from the sketches of its members.
 """
 
 from __future__ import annotations
@@ -27,26 +27,30 @@ SHINGLE = 16
 SCALE = 32
 
 
+def retained(hashes: np.ndarray) -> np.ndarray:
+    """Sorted hashes that a sketch keeps: those below the threshold, or the
+    smallest one if there are none."""
+    kept = hashes[hashes < np.uint64(2**64 // SCALE)]
+    return np.unique(kept) if len(kept) or not len(hashes) else hashes.min(keepdims=True)
+
+
 def sketch(text: str) -> np.ndarray:
-    """Sorted retained hashes of ``text``, as 32-bit integers.
+    """Sorted retained hashes of ``text``, as 64-bit integers.
 
-    The smallest hash is always retained, so only the empty text has an empty
-    sketch; this holds for unions too. A text shorter than a shingle is one
-    shingle."""
+    Only the empty text has an empty sketch. A text shorter than a shingle is
+    one shingle."""
     h = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
     if not len(h):
-        return np.empty(0, np.uint32)
+        return np.empty(0, np.uint64)
+    if len(h) < SHINGLE:
+        # No character has this number, so only equal texts become equal.
+        h = np.pad(h, (0, SHINGLE - len(h)), constant_values=2**32 - 1)
     step, factor = 1, 0x9E3779B97F4A7C15
-    while step < SHINGLE and len(h) > step:
+    while step < SHINGLE:
         h = h[:-step] * np.uint64(factor) + h[step:]
         factor = factor * factor % 2**64
         step *= 2
-    h = mix(h + np.uint64(step))
-    kept = h[h < np.uint64(2**64 // SCALE)]
-    if not len(kept):
-        kept = h.min(keepdims=True)
-        return np.minimum(kept // np.uint64(2**32 // SCALE), np.uint64(2**32 - 1)).astype(np.uint32)
-    return np.unique((kept // np.uint64(2**32 // SCALE)).astype(np.uint32))
+    return retained(mix(h + np.uint64(step)))
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
@@ -58,16 +62,16 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def to_text(hashes: np.ndarray) -> str:
-    return base64.b64encode(hashes.astype("<u4").tobytes()).decode()
+    return base64.b64encode(hashes.astype("<u8").tobytes()).decode()
 
 
 def from_text(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint), "<u4")
+    return np.frombuffer(base64.b64decode(fingerprint), "<u8")
 
 
 def merge(*fingerprints: str) -> str:
     """Fingerprint of a collection from those of its members."""
-    return to_text(np.unique(np.concatenate([from_text(f) for f in fingerprints])))
+    return to_text(retained(np.concatenate([from_text(f) for f in fingerprints])))
 
 
 def _in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

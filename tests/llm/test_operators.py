@@ -74,6 +74,17 @@ def test_fingerprints(docs, empty):
     assert rows(fingerprints.fingerprint_documents(empty)) == []
 
 
+def test_fingerprints_of_short_texts_differ(spark):
+    pick = random.Random(9)
+    texts = ["".join(pick.choices("abcdefgh ", k=n)) for n in [10, 40] * 30]
+    found = rows(fingerprints.fingerprint_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert len({r["fingerprint"] for r in found}) == 60 and {r["near_next"] for r in found} == {0.0}
+    # In a collection, a hash above the threshold counts only while there is none below.
+    whole = fingerprints.to_text(fingerprints.sketch(BODY))
+    high = [s for s in map(fingerprints.sketch, texts) if s[0] >= 2**64 // fingerprints.SCALE]
+    assert high and {fingerprints.merge(fingerprints.to_text(s), whole) for s in high} == {whole}
+
+
 def test_quality(spark, small_dir, empty):
     found = jobs.quality_scores(spark, small_dir).join(
         spark.read.parquet(os.path.join(small_dir, "labels.parquet")), "doc_id")
