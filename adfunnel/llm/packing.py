@@ -10,6 +10,7 @@ fits, the best piece is cut so that it fills the sequence exactly.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -35,11 +36,11 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 
 @lru_cache(1)
-def _encoding(ranks: bytes):
+def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]):
     import tiktoken
 
     table = {base64.b64decode(t): int(n) for t, n in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=table, special_tokens=dict(added))
 
 
 class Packer:
@@ -124,7 +125,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
     sequence and offset where it lies.
 
     ``vocabulary`` is a rank file of a byte-level vocabulary, by default
-    ``byte_bpe_50k.tiktoken`` in TOKENIZER_DIR; only the driver reads it. Every
+    ``byte_bpe_50k.tiktoken`` in TOKENIZER_DIR; only the driver reads it. Tokens
+    that were added to the vocabulary, such as ``<|endoftext|>``, are taken from
+    the .json file of the same name, if there is one, and are one token where a
+    text spells them out. Every
     document ends with ``END_OF_TEXT``, so a NULL or empty text is one token.
     All tokens of a document bear loss. Each task packs the documents of its own
     partition. A sequence that remains short, as a task's last one, is cut into
@@ -133,6 +137,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    added, described = (), os.path.splitext(path)[0] + ".json"
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as f:
+            added = tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
     kind = docs.schema[id_col].dataType.simpleString()
     schema = (f"{id_col} {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
               "sequence_id long, offset long")
@@ -140,7 +148,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
     limits = (tokens, segments, loss or tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer, first = _encoding(ranks.value), Packer(limits), None
+        encoding, packer, first = _encoding(ranks.value, added), Packer(limits), None
 
         def placed(found: Iterator[tuple]) -> list[tuple]:
             return [(doc, start, length, zlib.crc32(ids[start:start + length].tobytes()), len(ids),
@@ -152,7 +160,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
                 out = []
                 for doc, text, task in zip(*(c.to_pylist() for c in part.columns)):
                     first = task << 36 if first is None else first
-                    ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_TEXT], "<u4")
+                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4")
                     out += placed(packer.add(len(ids), len(ids), (doc, ids)))
                 yield from arrow_rows(out, arrow)
         if first is not None:

@@ -198,6 +198,20 @@ def test_packing(docs, empty):
     assert rows(packing.pack_documents(empty)) == []
 
 
+def test_packing_knows_added_tokens(spark):
+    from tokenizers import Tokenizer
+
+    reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made up: a page that spells out the mark between texts.
+    text = "first page <|endoftext|> second page<|endoftext|>"
+    found = rows(packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")))
+    ids = [*reader.encode(text, add_special_tokens=False).ids, packing.END_OF_TEXT]
+    assert 50256 in ids and {r["doc_tokens"] for r in found} == {len(ids)}
+    for r in found:
+        part = b"".join(i.to_bytes(4, "little") for i in ids[r["start"]:r["start"] + r["length"]])
+        assert r["ids_crc32"] == zlib.crc32(part)
+
+
 def test_packing_keeps_all_limits():
     packer = packing.Packer((100, 4, 50), waiting=8)
     placed = [p for i in range(60) for p in packer.add(i * 7 % 90 + 1, i * 7 % 90 // (1 + i % 3), i)] + [*packer.flush()]
