@@ -249,6 +249,16 @@ def test_page_text(spark):
     assert found == {1: "T & U ab c", 2: "first own text", 3: "second own text", 4: "", 5: ""}
 
 
+def test_page_under_two_urls_keeps_its_text(spark):
+    notice, text = "this site keeps a record of every visit and of every page", "own words of a page that two urls lead to"
+    page = f"<div>{notice}</div><div>{text}</div>"
+    pages = [(1, "http://a.example/1", page), (2, "http://a.example/1?utm_source=feed", page), (3, "http://b.example/1", page),
+             (4, "http://b.example/1?utm_source=feed", page), (5, "http://b.example/2", f"<div>{notice}</div><div>other</div>")]
+    found = {r["page_id"]: r["text"] for r in rows(html_text.main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")))}
+    assert found == {1: f"{notice} {text}", 2: f"{notice} {text}", 3: text, 4: text, 5: "other"}
+
+
 def test_url_verdicts(spark):
     urls = ["http://WWW.Example.org/es/1?x", "https://a.org/es/1", "x://b.com/de/9", "no url", None, "http://forexample.org/es/"]
     urls += [f"http://b.com/de/{i}/" for i in range(30)] + ["http://b.com/fr/1"]
