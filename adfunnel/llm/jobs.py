@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import decontaminate, fingerprints, html_text, near_dedup, packing, pii, quality, secrets, substring_dedup, url_filter
+from adfunnel.llm import (decontaminate, fill_middle, fingerprints, html_text, near_dedup, packing, pii, quality, secrets,
+                          substring_dedup, url_filter)
 from adfunnel.llm.common import read
 
 # Share of the labelled documents that no model learns from: one in this many.
@@ -90,3 +91,11 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page may be used, by its url."""
     return url_filter.judge_urls(read(spark, tables_dir, "pages"), URL_RULES)
+
+
+def middle_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, as digests."""
+    cut = fill_middle.fill_in_middle(read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(fill_middle.restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
