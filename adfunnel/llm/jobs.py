@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm import (decontaminate, fill_middle, fingerprints, html_text, near_dedup, packing, pii, quality, secrets,
-                          substring_dedup, url_filter)
+                          substring_dedup, url_filter, whitening)
 from adfunnel.llm.common import read
 
 # Share of the labelled documents that no model learns from: one in this many.
@@ -99,3 +99,9 @@ def middle_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                       F.sha2("output", 256).alias("output_sha256"),
                       F.sha2(fill_middle.restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight main components of every embedding, each with variance one."""
+    white = whitening.whiten(read(spark, tables_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
