@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import (decontaminate, fill_middle, fingerprints, html_text, near_dedup, packing, pii, quality, secrets,
-                          substring_dedup, url_filter, whitening)
+from adfunnel.llm import (decontaminate, embedding_dedup, fill_middle, fingerprints, html_text, near_dedup, packing, pii,
+                          quality, secrets, substring_dedup, url_filter, whitening)
 from adfunnel.llm.common import read
 
 # Share of the labelled documents that no model learns from: one in this many.
@@ -105,3 +105,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight main components of every embedding, each with variance one."""
     white = whitening.whiten(read(spark, tables_dir, "embeddings"))
     return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of near copies among all embeddings."""
+    return embedding_dedup.find_near_vectors(read(spark, tables_dir, "embeddings"))

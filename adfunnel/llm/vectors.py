@@ -23,6 +23,6 @@ def finite_rows(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     fits = np.asarray(pc.fill_null(pc.equal(pc.list_value_length(column), width), False))
     at = np.flatnonzero(fits)
     values = column.take(pa.array(at)).flatten().cast(pa.float64())
-    rows = values.to_numpy(zero_copy_only=False).reshape(-1, width)
+    rows = values.to_numpy(zero_copy_only=False).reshape(len(at), width)
     finite = np.isfinite(rows).all(axis=1)
     return at[finite], rows[finite]
