@@ -19,6 +19,7 @@ from adfunnel.plans.funnel_sql import (
 BIDS_IN_HOURS_SQL = "SELECT * FROM bid_log"
 IMPRESSIONS_IN_HOURS_SQL = "SELECT * FROM impression_log"
 INSTALLS_IN_HOURS_SQL = "SELECT * FROM install_log"
+APP_EVENTS_IN_HOURS_SQL = "SELECT * FROM app_event_log"
 
 CREDITED_INSTALLS_SQL = """
 SELECT install_id, dt, is_viewthrough FROM install_log

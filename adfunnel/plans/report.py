@@ -15,12 +15,12 @@ broadcast blindly: they grow with the number of campaigns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.config import DEFAULT_EXPERIMENT, Experiment
 from adfunnel.functions.columns import day_of_label, sum_or_zero
-from adfunnel.schemas import MEASURE_TYPES, MEASURES, REPORT_COLUMNS, REPORT_KEYS
+from adfunnel.schemas import DIMS, MEASURE_TYPES, MEASURES, REPORT_COLUMNS, REPORT_KEYS
 from adfunnel.sources.tables import read_table
 
 
@@ -65,13 +65,32 @@ def crm_scale_zone(crm_campaigns: DataFrame, crm_opportunities: DataFrame,
     return joined.select("_crm_id", "_crm_day", "_crm_opp", "scale_zone")
 
 
-def campaign_hour_state(snapshots: DataFrame, campaigns: DataFrame, crm_campaigns: DataFrame,
+def state_in_force(snapshots: DataFrame, hours: DataFrame) -> DataFrame:
+    """Like ``campaign_state``, for the campaign and arrival hour of each row of
+    ``hours`` (``campaign_id``, ``dt``): the state at the latest snapshot at or
+    before that hour, however old.
+
+    Copies of one snapshot hour are merged column by column: a value beats NULL,
+    then the smallest wins. Hours before a campaign's first snapshot are left out.
+    The window spans the hours of one campaign, a number bounded by the calendar."""
+    known = snapshots.groupBy("id", "dt").agg(
+        F.struct(F.min("revenue_type").alias("revenue_type"),
+                 F.min("current_optimization_state").alias("current_optimization_state")).alias("state"))
+    asked = hours.select(F.col("campaign_id").alias("id"), "dt").where("id IS NOT NULL").distinct() \
+        .withColumn("asked", F.lit(True))
+    so_far = Window.partitionBy("id").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    merged = asked.join(known, ["id", "dt"], "full").withColumn("state", F.last("state", ignorenulls=True).over(so_far))
+    return merged.where("asked AND state IS NOT NULL").select(
+        F.col("id").alias("_cs_id"), F.col("dt").alias("_cs_dt"), "state.*")
+
+
+def campaign_hour_state(state: DataFrame, campaigns: DataFrame, crm_campaigns: DataFrame,
                         crm_opportunities: DataFrame, exp: Experiment) -> DataFrame:
     """Per campaign, CRM id and arrival hour: revenue type, optimisation state
     and scale zone, for hours where all three snapshots match."""
-    state = campaign_state(snapshots, exp)
+    # A campaign listed twice has already doubled its rows in the fact.
     camp = campaigns.select(F.col("id").alias("_c_id"),
-                            F.col("salesforce_campaign_id").alias("_c_sf"))
+                            F.col("salesforce_campaign_id").alias("_c_sf")).distinct()
     zone = crm_scale_zone(crm_campaigns, crm_opportunities, exp.launch_day)
     s = state.join(camp, state["_cs_id"] == camp["_c_id"], "inner")
     s = s.withColumn("_cs_day", F.substring("_cs_dt", 1, 10))
@@ -90,13 +109,18 @@ def _daily_rollup(joined: DataFrame) -> DataFrame:
 
 def daily_report_from_fact(fact: DataFrame, snapshots: DataFrame, campaigns: DataFrame,
                            crm_campaigns: DataFrame, crm_opportunities: DataFrame,
-                           exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
+                           exp: Experiment = DEFAULT_EXPERIMENT, in_force: bool = False) -> DataFrame:
     """The daily report: fact rows since launch that find campaign state, CRM
     campaign and opportunity, summed per impression day, arrival day and the
     other 23 keys. Fact rows without all three matches drop; repeated snapshot
-    keys repeat fact rows."""
+    keys repeat fact rows.
+
+    With ``in_force``, a row takes its campaign's latest state at or before its
+    hour, so hours without a snapshot lose nothing; ``fact`` is then read twice
+    and should be a stored one."""
     f = fact_since_launch(fact, exp)
-    state = campaign_hour_state(snapshots, campaigns, crm_campaigns, crm_opportunities, exp)
+    state = state_in_force(snapshots, f) if in_force else campaign_state(snapshots, exp)
+    state = campaign_hour_state(state, campaigns, crm_campaigns, crm_opportunities, exp)
     joined = f.join(
         state,
         (f["campaign_id"] == state["_cs_id"]) & (f["dt"] == state["_cs_dt"])
@@ -106,6 +130,13 @@ def daily_report_from_fact(fact: DataFrame, snapshots: DataFrame, campaigns: Dat
     return _daily_rollup(joined)
 
 
+def spread_missing(key: str, by: list[str]) -> Column:
+    """A second join key for a left join by ``key``: 0 where it is known. Rows
+    where it is NULL can match nothing and get numbers that differ, so that they
+    do not all meet in one task."""
+    return F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*by), F.lit(4096)) + 1).otherwise(F.lit(0))
+
+
 def with_campaign_state(fact: DataFrame, snapshots: DataFrame,
                         since: str | None = None) -> DataFrame:
     """Each fact row with the revenue type and optimisation state of its
@@ -113,9 +144,16 @@ def with_campaign_state(fact: DataFrame, snapshots: DataFrame,
     earlier hour; repeated snapshot rows repeat the fact row)."""
     s = snapshots if since is None else snapshots.where(F.col("dt") >= F.lit(since))
     s = s.select(F.col("id").alias("_cs_id"), F.col("dt").alias("_cs_dt"),
-                 "revenue_type", "current_optimization_state")
-    out = fact.join(s, (fact["campaign_id"] == s["_cs_id"]) & (fact["dt"] == s["_cs_dt"]), "left")
-    return out.drop("_cs_id", "_cs_dt")
+                 "revenue_type", "current_optimization_state").withColumn("_known", _zero("_cs_id"))
+    f = fact.withColumn("_spread", spread_missing("campaign_id", DIMS))
+    out = f.join(s, (f["campaign_id"] == s["_cs_id"]) & (f["dt"] == s["_cs_dt"]) & (f["_spread"] == s["_known"]), "left")
+    return out.drop("_cs_id", "_cs_dt", "_spread", "_known")
+
+
+def _zero(column: str) -> Column:
+    """0 in every row, as a value of the row: Spark would take a constant out of
+    the join's keys."""
+    return F.pmod(F.xxhash64(column), F.lit(1))
 
 
 def daily_report_keep_unmatched_from_fact(fact: DataFrame, snapshots: DataFrame,
@@ -127,9 +165,11 @@ def daily_report_keep_unmatched_from_fact(fact: DataFrame, snapshots: DataFrame,
     f = with_campaign_state(f, snapshots, exp.launch_hour)
     zone = crm_scale_zone(crm_campaigns, crm_opportunities, exp.launch_day, how="left") \
         .drop("_crm_opp")
-    f = f.withColumn("_f_day", F.substring("dt", 1, 10))
-    joined = f.join(zone, (f["salesforce_campaign_id"] == zone["_crm_id"])
-                    & (f["_f_day"] == zone["_crm_day"]), "left")
+    zone = zone.withColumn("_known", _zero("_crm_id"))
+    f = f.withColumn("_f_day", F.substring("dt", 1, 10)) \
+        .withColumn("_spread", spread_missing("salesforce_campaign_id", DIMS))
+    joined = f.join(zone, (f["salesforce_campaign_id"] == zone["_crm_id"]) & (f["_f_day"] == zone["_crm_day"])
+                    & (f["_spread"] == zone["_known"]), "left")
     return _daily_rollup(joined)
 
 
@@ -253,18 +293,8 @@ def unmatched_report_rows(spark: SparkSession, tables_dir: str,
     return unmatched_report_rows_from_fact(_fact(spark, tables_dir, exp), snaps, crm_c, crm_o, exp)
 
 
-def report_reconciliation(spark: SparkSession, tables_dir: str,
-                          exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
-    snaps, crm_c, crm_o = _snapshots(spark, tables_dir)
-    fact = _fact(spark, tables_dir, exp)
-    report = daily_report_from_fact(fact, snaps, read_table(spark, tables_dir, "campaigns"),
-                                    crm_c, crm_o, exp)
-    return report_reconciliation_from(fact, report, exp)
-
-
 def snapshots_since(spark: SparkSession, tables_dir: str,
                     exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
     """Hourly campaign snapshots from the launch hour on, all copies kept."""
     return read_table(spark, tables_dir, "campaign_snapshots") \
         .where(F.col("dt") >= F.lit(exp.launch_hour))
-

@@ -43,6 +43,21 @@ WHERE f.dt >= '2023-08-15T22:00' AND f.impression_at >= '2023-08-15T22:00'
 GROUP BY ALL
 """
 
+STATE_IN_FORCE_REPORT_SQL = f"""{_FACT},
+state AS (
+  SELECT id, dt, MIN(revenue_type) AS revenue_type, MIN(current_optimization_state) AS current_optimization_state
+  FROM campaign_snapshots GROUP BY id, dt
+)
+{_REPORT_SELECT}
+FROM fact f
+JOIN state s ON s.id = f.campaign_id
+            AND s.dt = (SELECT MAX(l.dt) FROM state l WHERE l.id = f.campaign_id AND l.dt <= f.dt)
+JOIN crm_campaigns c ON c.campaign_id_18_digit__c = f.salesforce_campaign_id AND c.dt = substr(f.dt, 1, 10)
+JOIN crm_opportunities o ON o.opportunity_id_18_digit__c = c.opportunity__c AND o.dt = c.dt
+WHERE f.dt >= '2023-08-15T22:00' AND f.impression_at >= '2023-08-15T22:00' AND c.dt >= '2023-08-15'
+GROUP BY ALL
+"""
+
 DAILY_REPORT_KEEP_UNMATCHED_SQL = f"""{_FACT}
 {_REPORT_SELECT}
 FROM fact f

@@ -201,3 +201,11 @@ REPORT_KEYS = (
                                            "scale_zone"]
 )
 REPORT_COLUMNS = REPORT_KEYS + MEASURES
+
+# SQL types of all fact and report columns.
+COLUMN_TYPES = (
+    dict.fromkeys(FACT_KEYS + REPORT_KEYS, "string")
+    | dict.fromkeys(["ab_test_group_id", "customer_id", "dest_app_id", "campaign_id"], "bigint")
+    | {"is_exploratory": "boolean"}
+    | {name: t.simpleString() for name, t in MEASURE_TYPES.items()}
+)

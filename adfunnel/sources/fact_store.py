@@ -1,10 +1,13 @@
-"""The stored hourly fact: a Parquet table partitioned by arrival hour ``dt``.
+"""Stored results: Parquet tables partitioned by ``dt``, an hour or a day.
 
-Writes replace whole hours. Hours that have rows are replaced with a dynamic
-partition overwrite in one job; hours of the request whose new result is
-empty are overwritten with an empty result, so Spark clears them. Rewriting an
-hour is therefore idempotent, and a job that dies half-way can simply be run
+Writes replace whole partitions. Those that have rows are replaced with a
+dynamic partition overwrite in one job; those of the request whose new result is
+empty are overwritten with an empty result, so Spark clears them. Rewriting a
+partition is therefore idempotent, and a job that dies half-way can simply be run
 again.
+
+The overwrite mode is an option of the table, so writes leave the session's
+settings alone.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.schemas import FACT_COLUMNS, MEASURE_TYPES
+from adfunnel.schemas import COLUMN_TYPES, FACT_COLUMNS, REPORT_COLUMNS
 from adfunnel.sources.tables import dt_range
 
 
@@ -51,36 +54,24 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_dir(spark), "adfunnel", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def _fact_ddl() -> str:
-    cols = []
-    for name in FACT_COLUMNS:
-        if name in MEASURE_TYPES:
-            cols.append(f"`{name}` {MEASURE_TYPES[name].simpleString()}")
-        elif name in ("ab_test_group_id", "customer_id", "dest_app_id", "campaign_id"):
-            cols.append(f"`{name}` bigint")
-        elif name == "is_exploratory":
-            cols.append(f"`{name}` boolean")
-        else:
-            cols.append(f"`{name}` string")
-    return ", ".join(cols)
-
+class PartitionedTable:
+    """A table of ``columns`` stored at ``path`` in one folder for each ``dt``,
+    registered in the session catalog. ``dt`` is text."""
 
-class HourlyFactTable:
-    """The hourly fact stored at ``path``, registered in the session catalog."""
-
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, columns: list[str]):
         self.spark = spark
         self.path = path
-        digest = hashlib.sha1(path.encode()).hexdigest()[:16]
-        self.name = f"adfunnel_hourly_fact_{digest}"
+        self.columns = columns
+        self.name = f"adfunnel_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
         self._ensure_table()
 
     def _ensure_table(self) -> None:
         if self.spark.catalog.tableExists(self.name):
             return
+        ddl = ", ".join(f"`{c}` {'string' if c == 'dt' else COLUMN_TYPES[c]}" for c in self.columns)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_fact_ddl()}) USING parquet "
-            f"PARTITIONED BY (dt) LOCATION '{self.path}'"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (dt) LOCATION '{self.path}'"
         )
         if self._location_exists():
             self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
@@ -94,34 +85,39 @@ class HourlyFactTable:
                 return False
             raise
 
-    def stored_hours(self) -> list[str]:
-        """Hours that currently have a partition (catalog metadata only)."""
+    def partitions(self) -> list[str]:
+        """Values of ``dt`` that currently have a partition (catalog metadata only)."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        out = []
-        for r in rows:
-            spec = r[0]
-            # Partition specs are 'dt=<escaped value>'.
-            value = spec.split("=", 1)[1]
-            out.append(_unescape(value))
-        return sorted(out)
+        return sorted(_partition_value(r[0]) for r in rows)
+
+    def files(self) -> dict[str, list[str]]:
+        """Names of the data files of each ``dt``; no file is opened.
+
+        Every write makes files with new names, so a ``dt`` whose names are the
+        same has the same rows."""
+        found: dict[str, list[str]] = {}
+        for path in self.spark.table(self.name).inputFiles():
+            folder, name = unquote(path).rsplit("/", 2)[-2:]
+            found.setdefault(_partition_value(folder), []).append(name)
+        return found
 
     def read(self, start: str | None = None, end: str | None = None,
              hours: list[str] | None = None) -> DataFrame:
-        df = self.spark.table(self.name).select(*FACT_COLUMNS)
+        df = self.spark.table(self.name).select(*self.columns)
         if start is not None or end is not None:
             df = df.where(dt_range(start, end))
         if hours is not None:
             df = df.where(F.col("dt").isin(*hours))
         return df
 
-    def replace_hours(self, rows: DataFrame, hours: list[str]) -> list[str]:
-        """Make the stored rows of each ``dt`` in ``hours`` equal ``rows`` of that ``dt``.
+    def replace(self, rows: DataFrame, values: list[str]) -> list[str]:
+        """Make the stored rows of each ``dt`` in ``values`` equal ``rows`` of that ``dt``.
 
-        Rows of other hours are ignored. Returns the hours that now have
-        rows. Hours outside ``hours`` are not touched.
+        Rows with another ``dt`` are ignored, and such partitions are not
+        touched. Returns the values that now have rows.
         """
-        wanted = set(hours)
-        return self._replace(rows.where(F.col("dt").isin(*sorted(wanted))), wanted.__contains__, len(wanted))
+        wanted = set(values)
+        return self._replace(rows.where(F.col("dt").isin(*sorted(wanted))), wanted.__contains__)
 
     def replace_range(self, rows: DataFrame, start: str | None, end: str | None) -> list[str]:
         """Make all stored rows with ``start <= dt < end`` (as text, open when
@@ -129,84 +125,69 @@ class HourlyFactTable:
         def covered(dt: str) -> bool:
             return (start is None or dt >= start) and (end is None or dt < end)
 
-        slots = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self._replace(rows.where(dt_range(start, end)), covered, slots)
+        return self._replace(rows.where(dt_range(start, end)), covered)
 
-    def _replace(self, rows: DataFrame, covered: Callable[[str], bool], hours: int) -> list[str]:
-        """Store ``rows`` and clear every other partition that is ``covered``;
-        ``hours`` is about how many partitions are written."""
-        rows = rows.select(*FACT_COLUMNS)
-        stored = set(filter(covered, self.stored_hours()))
+    def _replace(self, rows: DataFrame, covered: Callable[[str], bool]) -> list[str]:
+        """Store ``rows`` and clear every other partition that is ``covered``."""
+        rows = rows.select(*self.columns)
+        stored = set(filter(covered, self.partitions()))
         if not stored:
-            # None of the hours is stored yet, so none can need clearing:
-            # write in one pass.
-            with _dynamic_overwrite(self.spark):
-                _by_hour(rows, hours).write.insertInto(self.name, overwrite=True)
-            return sorted(filter(covered, self.stored_hours()))
+            # Nothing to clear: write in one pass.
+            _balanced(rows).write.insertInto(self.name, overwrite=True)
+            return sorted(filter(covered, self.partitions()))
         # Materialise once in the shared checkpoint folder: the result is read
-        # twice (its hours, then the write) and must not be recomputed between.
+        # twice (its partitions, then the write) and must not be recomputed between.
         work_dir(self.spark)
         staged = rows.checkpoint(eager=True)
         written = sorted(r[0] for r in staged.select("dt").distinct().collect())
         if written:
-            with _dynamic_overwrite(self.spark):
-                _by_hour(staged, len(written)).write.insertInto(self.name, overwrite=True)
+            _balanced(staged).write.insertInto(self.name, overwrite=True)
         emptied = sorted(stored - set(written))
         if emptied:
-            empty_cols = ", ".join(f"`{c}`" for c in FACT_COLUMNS if c != "dt")
+            empty_cols = ", ".join(f"`{c}`" for c in self.columns if c != "dt")
             empty_view = f"{self.name}_empty"
-            self.spark.createDataFrame([], self.spark.table(self.name).select(
-                *FACT_COLUMNS[:-1]).schema).createOrReplaceTempView(empty_view)
-            with _static_overwrite(self.spark):
-                for hour in emptied:
-                    self.spark.sql(
-                        f"INSERT OVERWRITE TABLE {self.name} PARTITION (dt = '{_sql_text(hour)}') "
-                        f"SELECT {empty_cols} FROM {empty_view}"
-                    )
-                    # The hour's files are gone; drop its now empty entry too.
-                    self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS "
-                                   f"PARTITION (dt = '{_sql_text(hour)}')")
+            self.spark.createDataFrame([], self.spark.table(self.name).drop("dt").schema) \
+                .createOrReplaceTempView(empty_view)
+            for value in emptied:
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {self.name} PARTITION (dt = '{_sql_text(value)}') "
+                    f"SELECT {empty_cols} FROM {empty_view}"
+                )
+                # Its files are gone; drop its now empty entry too.
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS "
+                               f"PARTITION (dt = '{_sql_text(value)}')")
         return written
 
 
-def _by_hour(rows: DataFrame, hours: int) -> DataFrame:
-    """Each hour goes to exactly one write task, so it lands in one file; up
-    to ``spark.sql.shuffle.partitions`` tasks write hours in parallel. The
-    count is explicit so adaptive execution cannot fold all hours into one
-    writer."""
-    slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(1, min(hours, slots)), "dt")
-
+class HourlyFactTable(PartitionedTable):
+    """The hourly fact, stored by arrival hour."""
 
-def _sql_text(value: str) -> str:
-    return value.replace("\\", "\\\\").replace("'", "\\'")
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, FACT_COLUMNS)
 
 
-def _unescape(value: str) -> str:
-    """Partition directory names escape special characters as %XX."""
-    return unquote(value)
+class DailyReportTable(PartitionedTable):
+    """The daily report, stored by arrival day."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, [c for c in REPORT_COLUMNS if c != "dt"] + ["dt"])
 
-class _overwrite_mode:
-    def __init__(self, spark: SparkSession, mode: str):
-        self.spark = spark
-        self.mode = mode
-        self.key = "spark.sql.sources.partitionOverwriteMode"
+    def report(self) -> DataFrame:
+        """The whole stored report, with the columns and types of the daily report."""
+        return self.read().withColumn("dt", F.to_date("dt")).select(*REPORT_COLUMNS)
 
-    def __enter__(self):
-        self.prev = self.spark.conf.get(self.key, None)
-        self.spark.conf.set(self.key, self.mode)
 
-    def __exit__(self, *exc):
-        if self.prev is None:
-            self.spark.conf.unset(self.key)
-        else:
-            self.spark.conf.set(self.key, self.prev)
+def _balanced(rows: DataFrame) -> DataFrame:
+    """Rows of one ``dt`` go to the same write task, unless they are many: adaptive
+    execution cuts large partitions into several tasks, and joins small ones as
+    long as every core has work."""
+    return rows.hint("rebalance", "dt")
 
 
-def _dynamic_overwrite(spark: SparkSession) -> _overwrite_mode:
-    return _overwrite_mode(spark, "dynamic")
+def _sql_text(value: str) -> str:
+    return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def _static_overwrite(spark: SparkSession) -> _overwrite_mode:
-    return _overwrite_mode(spark, "static")
+def _partition_value(folder: str) -> str:
+    """The value in a folder name ``dt=...``, which has special characters as %XX."""
+    return unquote(folder.split("=", 1)[1])

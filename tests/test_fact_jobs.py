@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -55,7 +54,7 @@ def test_write_then_rerun_clears_emptied_hour(spark, small_dir):
     others_rows = _rows(others_before)
     out = fact_jobs.rerun_fact_hours(spark, corrected, fact_path, [gone])
     assert out.count() == 0
-    assert gone not in table.stored_hours()
+    assert gone not in table.partitions()
     assert _rows(table.read()) == others_rows
 
 
@@ -91,7 +90,10 @@ def test_rows_between_hours_are_stored(spark, small_dir, tmp_path):
     """Arrival times that are not on the hour, or no time at all, are kept by
     every way of storing the fact. The altered times are made up for the test."""
     tables = tmp_path / "tables"
-    shutil.copytree(small_dir, tables, ignore=shutil.ignore_patterns("impression_log.parquet"))
+    tables.mkdir()
+    for name in os.listdir(small_dir):
+        if name != "impression_log.parquet":
+            os.symlink(os.path.join(small_dir, name), tables / name)
     odd = F.when(F.col("impression_id") % 3 == 0, F.regexp_replace("dt", ":00:00Z", ":30:00Z")).when(
         F.col("impression_id") % 50 == 1, "unknown").otherwise(F.col("dt"))
     spark.read.parquet(f"{small_dir}/impression_log.parquet").withColumn("dt", odd).write.parquet(
@@ -108,3 +110,18 @@ def test_daily_tables_in_folders_by_day(spark, small_dir, tmp_path):
     flat = read_table(spark, small_dir, "crm_campaigns")
     flat.write.partitionBy("dt").parquet(str(tmp_path / "crm_campaigns.parquet"))
     assert _rows(read_table(spark, str(tmp_path), "crm_campaigns")) == _rows(flat)
+
+
+def test_a_large_hour_has_several_writers(spark, small_dir, tmp_path):
+    rows = hourly_funnel(spark, small_dir)
+    busy = rows.groupBy("dt").count().orderBy(F.desc("count")).first()["dt"]
+    many = rows.where(F.col("dt") == busy).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20_000)))) \
+        .withColumn("campaign_name", F.sha2(F.concat("n", "campaign_id"), 256)).repartition(8)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100KB")
+    try:
+        table = HourlyFactTable(spark, str(tmp_path / "fact"))
+        table.replace(many, [busy])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(table.files()[busy]) > 1 and table.read().count() == many.count()

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck
 
-from adfunnel.plans import analysis, audits, campaign_state, report, stage_jobs
+from adfunnel.plans import analysis, audits, campaign_state, report_store, stage_jobs
 from adfunnel.plans import analysis_sql as asql
 from adfunnel.plans import audits_sql as usql
 from adfunnel.plans.funnel import hourly_funnel_deduplicated
@@ -16,6 +16,7 @@ CASES = [
     (tables.bids_in_hours, usql.BIDS_IN_HOURS_SQL),
     (tables.impressions_in_hours, usql.IMPRESSIONS_IN_HOURS_SQL),
     (tables.installs_in_hours, usql.INSTALLS_IN_HOURS_SQL),
+    (tables.app_events_in_hours, usql.APP_EVENTS_IN_HOURS_SQL),
     (audits.credited_installs, usql.CREDITED_INSTALLS_SQL),
     (audits.credited_app_events, usql.CREDITED_APP_EVENTS_SQL),
     (audits.impression_hour_labels, usql.IMPRESSION_HOUR_LABELS_SQL),
@@ -58,7 +59,7 @@ CASES = [
     (analysis.hourly_spend_pacing, asql.HOURLY_SPEND_PACING_SQL),
     (analysis.estimated_bids_variance, asql.ESTIMATED_BIDS_VARIANCE_SQL),
     (analysis.install_impression_linkage, asql.INSTALL_IMPRESSION_LINKAGE_SQL),
-    (report.report_reconciliation, asql.REPORT_RECONCILIATION_SQL),
+    (report_store.report_reconciliation, asql.REPORT_RECONCILIATION_SQL),
     (campaign_state.current_campaign_state, asql.CURRENT_CAMPAIGN_STATE_SQL),
     (campaign_state.campaign_state_history, asql.CAMPAIGN_STATE_HISTORY_SQL),
     (campaign_state.fact_with_state_in_force, asql.FACT_WITH_STATE_IN_FORCE_SQL),

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 import pytest
 from conftest import assert_same_rows, duck
 from pyspark.sql import functions as F
 
-from adfunnel.plans import report
+from adfunnel.plans import report, report_store
 from adfunnel.plans import report_sql as sql
 
 CASES = [
     (report.daily_report, sql.DAILY_REPORT_SQL),
+    (report_store.refresh_new_report, sql.DAILY_REPORT_SQL),
+    (report_store.state_in_force_report, sql.STATE_IN_FORCE_REPORT_SQL),
     (report.daily_report_keep_unmatched, sql.DAILY_REPORT_KEEP_UNMATCHED_SQL),
     (report.fact_since_launch_job, sql.FACT_SINCE_LAUNCH_SQL),
     (report.fact_with_campaign_state, sql.FACT_WITH_CAMPAIGN_STATE_SQL),
@@ -26,18 +31,33 @@ def test_report_matches_sql(spark, odd_dir, job, query):
     assert_same_rows(job(spark, odd_dir), cols, rows)
 
 
-def test_keep_unmatched_reconciles_with_fact(spark, small_dir):
-    """Where snapshot keys are unique, every measure total of the variant
-    equals that of the hourly fact from launch on."""
-    from adfunnel.plans.funnel import hourly_funnel
+@pytest.mark.parametrize("job,query", CASES[:4], ids=[j.__name__ for j, _ in CASES[:4]])
+def test_repeated_campaign_id_scales_fact_and_report_alike(spark, odd_dir, tmp_path, job, query):
+    """One campaign listed twice and one under two CRM ids; made up for the test."""
+    for name in os.listdir(odd_dir):
+        if name != "campaigns.parquet":
+            os.symlink(os.path.join(odd_dir, name), tmp_path / name)
+    campaigns = spark.read.parquet(f"{odd_dir}/campaigns.parquet")
+    known = campaigns.where("salesforce_campaign_id IS NOT NULL").orderBy("id")
+    other = known.limit(8).withColumn("salesforce_campaign_id", F.lit(known.first()["salesforce_campaign_id"]))
+    campaigns.union(known.limit(8)).union(other).coalesce(1).write.parquet(str(tmp_path / "made"))
+    part = next(f for f in os.listdir(tmp_path / "made") if f.endswith(".parquet"))
+    os.symlink(tmp_path / "made" / part, tmp_path / "campaigns.parquet")
+    cols, rows = duck(str(tmp_path), query)
+    assert rows
+    assert_same_rows(job(spark, str(tmp_path)), cols, rows)
+
 
-    fact = report.launched_fact(hourly_funnel(spark, small_dir))
-    keep = report.daily_report_keep_unmatched(spark, small_dir)
-    for m in ["impressions", "spend_micros", "installs", "bids"]:
-        a = fact.agg(F.sum(m)).first()[0]
-        b = keep.agg(F.sum(m)).first()[0]
-        # Repeated CRM keys can only add rows, never remove them.
-        assert b >= a, m
+def test_rows_without_a_key_are_spread(spark, small_dir):
+    """In the left joins, rows with a NULL campaign or CRM id do not share a partition."""
+    fact = report.daily_report_keep_unmatched(spark, small_dir)
+    plan = fact._jdf.queryExecution().toString()
+    assert re.search(r"LeftOuter|left outer", plan)
+    joined = [line for line in plan.splitlines() if "SortMergeJoin" in line or "HashJoin" in line]
+    assert sum("_spread" in line for line in joined) == 2
+    spread = spark.range(1000).select(F.lit(None).alias("k"), "id", F.pmod("id", F.lit(7)).alias("b"))
+    assert spread.select(report.spread_missing("k", ["id"]).alias("s")).distinct().count() > 500
+    assert spread.select(report.spread_missing("b", ["id"]).alias("s")).distinct().count() == 1
 
 
 def test_report_bids_are_zero(spark, small_dir):
