@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.config import DEFAULT_EXPERIMENT, Experiment
+from adfunnel.functions.columns import capped_micros, squared_capped_units
 from adfunnel.operators import aggregates as agg
 from adfunnel.operators import stages
 from adfunnel.operators.joins import Lookup, lookup_all
-from adfunnel.schemas import DIMS, FACT_COLUMNS, LOG_ID_COLUMNS, MEASURES
+from adfunnel.schemas import DIMS, FACT_COLUMNS, LOG_ID_COLUMNS, MEASURE_TYPES, MEASURES
 from adfunnel.sources.tables import read_log, read_table
 
 
@@ -56,6 +57,44 @@ def funnel_stage_rows(logs: dict[str, DataFrame], exp: Experiment) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# What can be summed row by row; the capped measures follow from sums per auction.
+ADDITIVE = [m for m in MEASURES if "capped" not in m]
+
+
+def measured_rows(logs: dict[str, DataFrame], exp: Experiment) -> DataFrame:
+    """One row for each log row and experiment assignment: ``dt``, ``auction_id``
+    (of in-app events only), the dimensions and ``ADDITIVE`` measures. Nothing is
+    aggregated, so the logs may be streams."""
+    parts = [
+        stages.bid_rows(logs["bid_log"], exp, hour_numbers=True),
+        stages.impression_rows(logs["impression_log"], exp, hour_numbers=True),
+        stages.install_rows(logs["install_log"], exp, hour_numbers=True),
+        stages.event_measures(stages.resolved_events(logs["app_event_log"], exp, hour_numbers=True), exp),
+    ]
+    return reduce(DataFrame.unionByName, [
+        df.select("dt", (F.col("auction_id") if "auction_id" in df.columns else F.lit(None).cast("string")).alias("auction_id"),
+                  *DIMS, *[(F.col(m) if m in df.columns else F.lit(0)).cast(MEASURE_TYPES[m]).alias(m) for m in ADDITIVE])
+        for df in parts])
+
+
+def partial_sums(rows: DataFrame) -> DataFrame:
+    """``measured_rows``, or partial sums of them, summed per hour, auction and
+    dimensions: sums of parts of the logs can be added in any order."""
+    return agg.sum_by(rows, agg.AUCTION_KEYS, ADDITIVE)
+
+
+def hourly_funnel_from_sums(sums: DataFrame, advertisers: DataFrame, apps: DataFrame, campaigns: DataFrame,
+                            exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
+    """The hourly fact from partial sums of all its rows."""
+    revenue = F.col("customer_revenue_micros_d7")
+    auctions = partial_sums(sums).select(
+        *agg.STAGE_KEYS, *ADDITIVE,
+        capped_micros(revenue, exp.revenue_cap_micros).alias("capped_customer_revenue_micros_d7"),
+        squared_capped_units(revenue, exp.revenue_cap_micros).alias("squared_capped_customer_revenue_d7"))
+    summed = agg.with_hour_labels(agg.sum_by(auctions, agg.STAGE_KEYS, MEASURES))
+    return add_names(summed, advertisers, apps, campaigns).select(*FACT_COLUMNS)
+
+
 def add_names(df: DataFrame, advertisers: DataFrame, apps: DataFrame,
               campaigns: DataFrame) -> DataFrame:
     """Advertiser, app and campaign names (and the CRM campaign id) by exact id.

@@ -116,7 +116,9 @@ def test_a_large_hour_has_several_writers(spark, small_dir, tmp_path):
     rows = hourly_funnel(spark, small_dir)
     busy = rows.groupBy("dt").count().orderBy(F.desc("count")).first()["dt"]
     many = rows.where(F.col("dt") == busy).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20_000)))) \
-        .withColumn("campaign_name", F.sha2(F.concat("n", "campaign_id"), 256)).repartition(8)
+        .withColumn("campaign_name", F.sha2(F.concat("n", "campaign_id"), 256))
+    many.repartition(8).write.parquet(str(tmp_path / "many"))
+    many = spark.read.parquet(str(tmp_path / "many"))
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100KB")
     try:

@@ -7,6 +7,8 @@ import os
 import tempfile
 
 import pytest
+from conftest import assert_same_rows
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from adfunnel.plans import audits
@@ -42,17 +44,55 @@ def work():
     return tempfile.mkdtemp(prefix="adfunnel-stream-test-")
 
 
-def test_streaming_funnel_equals_batch(spark, small_dir, work):
+def _equals_batch(spark, fact, tables_dir):
+    want = hourly_funnel(spark, tables_dir)
+    assert_same_rows(HourlyFactTable(spark, fact).read(), want.columns, want.collect())
+
+
+def test_streaming_funnel_equals_batch(spark, small_dir, work, monkeypatch):
+    """Rows of every hour come in both deliveries. The second one is cut off after
+    its sums are stored, before the fact is, and runs again."""
     landing = os.path.join(work, "landing_funnel")
     fact = os.path.join(work, "fact")
     ckpt = os.path.join(work, "ckpt_funnel")
     _deliver(spark, small_dir, landing, 0, by_dt=False)
     jobs.run_streaming_hourly_funnel(spark, landing, small_dir, fact, ckpt, single_file=False)
     _deliver(spark, small_dir, landing, 1, by_dt=False)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(HourlyFactTable, "replace", stop)
+        with pytest.raises(StreamingQueryException):
+            jobs.run_streaming_hourly_funnel(spark, landing, small_dir, fact, ckpt, single_file=False)
     jobs.run_streaming_hourly_funnel(spark, landing, small_dir, fact, ckpt, single_file=False)
+    _equals_batch(spark, fact, small_dir)
     # A restart with nothing new changes nothing.
+    files = HourlyFactTable(spark, fact).files()
     jobs.run_streaming_hourly_funnel(spark, landing, small_dir, fact, ckpt, single_file=False)
-    assert _same(HourlyFactTable(spark, fact).read(), hourly_funnel(spark, small_dir))
+    assert HourlyFactTable(spark, fact).files() == files
+
+
+def test_each_batch_reads_only_new_rows(spark, small_dir, work, monkeypatch):
+    """What a batch stores is the sums of its own files, one of each log."""
+    landing, seen = os.path.join(work, "landing_steps"), []
+    for part in (0, 1):
+        _deliver(spark, small_dir, landing, part, by_dt=True)
+    keep = jobs._store_sums
+
+    def count(spark, path, batch, epoch):
+        part = keep(spark, path, batch, epoch)
+        seen.append(spark.read.parquet(f"{path}/sums/part={part}").agg(F.sum("impressions")).first()[0] or 0)
+        return part
+
+    monkeypatch.setattr(jobs, "_store_sums", count)
+    fact = os.path.join(work, "fact_steps")
+    jobs.run_streaming_hourly_funnel(spark, landing, small_dir, fact, os.path.join(work, "ckpt_steps"),
+                                     single_file=False, max_files_per_trigger=1)
+    total = hourly_funnel(spark, small_dir).agg(F.sum("impressions")).first()[0]
+    assert len(seen) > 1 and sum(seen) == total
+    _equals_batch(spark, fact, small_dir)
 
 
 def test_streaming_impression_totals_and_late_events(spark, small_dir, work):
