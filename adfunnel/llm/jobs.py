@@ -45,9 +45,7 @@ def held_out(id_col: str = "doc_id"):
 
 def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
     """Classifier learnt from the labelled documents that are not held out."""
-    labels = read(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "quality").distinct()
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality.train_quality(docs.join(labels, "doc_id"))
+    return quality.train_quality(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels").where(~held_out()))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ documents that the dictionaries have not seen.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.common import map_rows
+from adfunnel.llm.common import map_rows, stored
 
 # Bytes that are compressed at a time. Short pieces keep the dictionaries in
 # play over the whole length of a text.
@@ -74,15 +74,15 @@ def _dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
-def rising_line(x: np.ndarray, y: np.ndarray) -> tuple[tuple[float, ...], tuple[float, ...]]:
+def rising_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[tuple[float, ...], tuple[float, ...]]:
     """The non-decreasing step function of x that is closest to y, as points.
 
     Neighbouring values are pooled until the means rise; one example of either
     outcome is added to each pool, so that no score is exactly 0 or 1."""
     order = np.argsort(x, kind="stable")
-    pools: list[list[float]] = []  # sum of y, count, sum of x
-    for a, b in zip(x[order].tolist(), y[order].tolist()):
-        pools.append([b, 1, a])
+    pools: list[list[float]] = []  # weighted sum of y, weight, weighted sum of x
+    for a, b, w in zip(x[order].tolist(), y[order].tolist(), weight[order].tolist()):
+        pools.append([b * w, w, a * w])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             last = pools.pop()
             pools[-1] = [p + q for p, q in zip(pools[-1], last)]
@@ -90,38 +90,44 @@ def rising_line(x: np.ndarray, y: np.ndarray) -> tuple[tuple[float, ...], tuple[
     return tuple(t / n for _, n, t in pools), tuple(scores.tolist())
 
 
-def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                  rows: int = TRAINING_ROWS) -> QualityModel:
-    """Learn from ``labelled`` texts, 1 being good and 0 bad.
-
-    The texts are put in an order by hash; in each class the first ``rows`` go
-    to the dictionaries, with a piece from anywhere in the text, and as many
-    others, whole, to the calibration. The driver receives only those pieces and
-    the size differences. Without labelled texts every score is 0.5.
-    """
-    known = labelled.where(F.col(label_col).isin(0, 1) & (F.length(text_col) > 0)).select(
-        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"),
-        F.xxhash64(text_col).alias("h"))
+def _chosen(labels: DataFrame, id_col: str, label_col: str, rows: int) -> DataFrame:
+    """(id, label, build) of up to ``rows`` labelled documents of each class for the
+    dictionaries and as many for the calibration, in an order by hash of the id."""
+    known = labels.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("h")).distinct()
     build = F.pmod("h", F.lit(2)) == 0
-    at = F.pmod(F.shiftright("h", 8), F.greatest(F.length("text") - PIECE + 1, F.lit(1))).cast("int") + 1
+    parts = [known.where((build == F.lit(b)) & (F.col("label") == label)).orderBy("h", "id").limit(rows)
+             for b in (True, False) for label in (0, 1)]
+    return reduce(DataFrame.unionByName, parts).select("id", "label", build.alias("build"))
 
-    def chosen(part: Column, label: int, *columns) -> DataFrame:
-        return known.where(part & (F.col("label") == label)).orderBy("h").limit(rows).select(*columns)
 
-    samples = [[r[0].encode() for r in chosen(build, label, F.substr("text", at, F.lit(PIECE))).collect()]
-               for label in (0, 1)]
+def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "quality", rows: int = TRAINING_ROWS) -> QualityModel:
+    """Learn from the texts of labelled documents, 1 being good and 0 bad.
+
+    The rows are chosen in the table of labels, so that one pass over ``docs``
+    fetches their texts, whole, and nothing else moves. Both the texts and the
+    model are as large for a large corpus as for a small one. Labels without a
+    document or a text do not count. Without labelled texts every score is 0.5.
+    """
+    # At most four times ``rows`` ids.
+    chosen = F.broadcast(_chosen(labels, id_col, label_col, rows))
+    texts = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
+                   .join(chosen, "id").select("text", "label", "build"))
+    samples: tuple[list[bytes], list[bytes]] = ([], [])
+    for text, label in texts.where("build").select("text", "label").orderBy("label", "text").toLocalIterator():
+        data = text.encode()
+        samples[label].extend(data[i:i + PIECE] for i in range(0, len(data), PIECE))
     model = QualityModel(*map(_dictionary, samples))
-    rest = chosen(~build, 0, "text", "label").unionByName(chosen(~build, 1, "text", "label"))
-    shares = {r["label"]: r["count"] for r in known.where(~build).groupBy("label").count().collect()}
-    found = map_rows(rest, lambda: lambda text, label: (model.difference(text), label),
-                     "difference double, label int").collect()
+    found = map_rows(texts.where("NOT build").select("text", "label"),
+                     lambda: lambda text, label: (model.difference(text), label), "difference double, label int").collect()
     if not found:
         return model
     x, y = np.array([r[0] for r in found]), np.array([r[1] for r in found])
-    # Classes were sampled alike; repeat the more frequent one to restore their shares.
-    weight = {label: shares.get(label, 0) / max((y == label).sum(), 1) for label in (0, 1)}
-    times = np.array([max(1, round(weight[label] / min(w for w in weight.values() if w))) for label in y.tolist()])
-    return QualityModel(model.bad, model.good, *rising_line(np.repeat(x, times), np.repeat(y, times)))
+    # Classes were sampled alike; their weights restore the shares they have among all labels.
+    shares = {r[0]: r[1] for r in labels.groupBy(F.col(label_col).cast("int")).count().collect()}
+    weight = np.array([shares[label] / (y == label).sum() for label in y.tolist()])
+    return QualityModel(model.bad, model.good, *rising_line(x, y, weight / weight.min()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: list[str] | None = None,
