@@ -5,8 +5,7 @@ all windows of a corpus would shuffle it many times over, so it is narrowed
 down first: every window contains an anchor, the smallest hash among its short
 word runs, and equal windows have equal anchors. Only texts with an anchor that
 occurs elsewhere are looked at again, and of these only the windows around such
-anchors are compared. What is counted is summed up before it is shuffled, so a
-passage in a third of all texts is no burden to a single task.
+anchors are compared. Whole copies of a text are recognised by its digest.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.common import WordHashes, gram_hashes, map_rows, raw_words, stored
+from adfunnel.operators.joins import broadcast_if_bounded
 
 WINDOW = 20
 # Words in the runs from which anchors are chosen.
@@ -69,7 +69,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return row
 
     scanned = stored(map_rows(texts, scan, f"id {kind}, key long, n_words long, kept_sha256 string, anchors array<long>"))
-    found = scanned.select("key", F.explode("anchors").alias("anchor"))
+    # All windows of a copy start earlier, in the first text with the same words,
+    # so only that one is looked at again.
+    place = F.struct(F.col("id").isNotNull().alias("known"), F.col("id").alias("id"))
+    copied = scanned.where(F.col("n_words") >= window).groupBy("kept_sha256").agg(
+        F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest").select("kept_sha256", "earliest")
+    scanned = scanned.join(broadcast_if_bounded(copied), "kept_sha256", "left").withColumn(
+        "copy", F.coalesce(place > F.col("earliest"), F.lit(False))).drop("earliest")
+    found = scanned.where("NOT copy").select("key", F.explode("anchors").alias("anchor"))
     repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
     known = found.join(repeated, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("known"))
     candidates = stored(texts.join(known, "key").dropDuplicates(["key"]))
@@ -87,7 +94,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                        f"id {kind}, key long, hashes array<long>, starts array<int>")
     windows = windows.select("id", "key", F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select(
         "key", F.col("w.hashes").alias("hash"), F.struct("id", F.col("w.starts").alias("start")).alias("place"))
-    first = windows.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    first = windows.groupBy("hash").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     again = windows.join(first.select("hash", "first"), "hash").where("place > first").groupBy("key").agg(
         F.collect_list("place.start").alias("starts"))
 
@@ -101,5 +108,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     changed = map_rows(candidates.select("key", "text").join(again, "key"), remove,
                        "key long, removed long, left_sha256 string")
     return scanned.drop("anchors").join(changed, "key", "left").select(
-        F.col("id").alias(id_col), "n_words", F.coalesce("removed", F.lit(0).cast("long")).alias("n_removed"),
-        F.coalesce("left_sha256", "kept_sha256").alias("kept_sha256"))
+        F.col("id").alias(id_col), "n_words",
+        F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("removed", F.lit(0))).cast("long").alias("n_removed"),
+        F.when(F.col("copy"), F.lit(sha256(b"").hexdigest())).otherwise(F.coalesce("left_sha256", "kept_sha256"))
+        .alias("kept_sha256"))
