@@ -86,14 +86,31 @@ def test_fingerprints_of_short_texts_differ(spark):
 
 
 def test_quality(spark, small_dir, empty):
-    found = jobs.quality_scores(spark, small_dir).join(
-        spark.read.parquet(os.path.join(small_dir, "labels.parquet")), "doc_id")
-    right = [r["predicted"] == r["quality"] for r in rows(found) if r["held_out"]]
-    assert sum(right) / len(right) > 0.8
+    tables = os.path.join(os.path.dirname(small_dir), "sf0.1")
+    found = rows(jobs.quality_scores(spark, tables).join(
+        spark.read.parquet(os.path.join(tables, "labels.parquet")), "doc_id").where("held_out"))
+    for label, least in ((1, 0.9), (0, 0.7)):  # most of the good ones are kept and most of the bad ones found
+        right = [r["predicted"] == label for r in found if r["quality"] == label]
+        assert len(right) > 50 and sum(right) / len(right) > least
     assert quality.QualityModel(b"", b"").score(None) == 0.5
     assert rows(quality.score_quality(empty, quality.QualityModel(b"", b""))) == []
 
 
+def test_quality_with_odd_labels(spark, docs, empty):
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    for texts, labels in ((docs, none), (empty, none)):
+        assert quality.train_quality(texts, labels).score("any text") == 0.5
+    labels = spark.createDataFrame([(5, 1), (5, 1), (1, 0), (2, None), (3, 0), (4, 1), (8, 7), (77, 1), (None, 0)],
+                                   "doc_id long, quality int")
+    assert 0 <= quality.train_quality(docs, labels).score(BODY) <= 1
+
+
+def test_rising_line_uses_weights():
+    x = np.array([0.0, 1.0])
+    assert quality.rising_line(x, np.array([1, 0]), np.array([1.4, 1.0]))[1] == pytest.approx((2.4 / 4.4,))
+    assert quality.rising_line(x, np.array([0, 1]), np.ones(2)) == ((0.0, 1.0), pytest.approx((1 / 3, 2 / 3)))
+
+
 @pytest.mark.parametrize("pass_bytes", [10**6, 60])
 def test_benchmark_text(spark, docs, pass_bytes):
     items = [(1, LINE), (1, LINE), (2, "write to"), (3, None), (4, "!!"), (None, "OUTRO"), (5, "a b c d e f g h i j k")]
@@ -182,6 +199,26 @@ def test_similar_texts_share_a_key(least):
             assert np.intersect1d(near_dedup.rarest_keys(a, counts, least), near_dedup.rarest_keys(b, counts, least)).size
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<div><p class="ad">Buy<p>Real text</div>', "Real text"),  # a new paragraph ends the advert
+    ('<article><p class="share-price">up</p><div class="related-work">see</div></article>', "up see"),
+    ('<article><ul><li class="ad">x<li>y</ul>a<em class="ad">z</em>b</article>', "y ab"),
+    ("<ul><li>a<ul><li class=ad>b</ul>c<li>d</ul>", "a c d"),
+    ("<article>a</b></div><p>" + "<b>" * 3000 + "c" + "</b>" * 2999 + "</article>d", "a c"),
+    ("<nav>menu", ""), ("", ""),
+])
+def test_markup(html, text):
+    assert " ".join(html_text.page_blocks(html)[0]) == text
+
+
+def test_pages_of_both_kinds(spark):
+    pages = [(1, "http://a.example/1", "<article>sure</article>"), (2, "http://a.example/2", "<p>not sure</p>"), (3, None, None)]
+    found = {r["page_id"]: (r["text"], r["n_chars"]) for r in rows(html_text.main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")))}
+    assert found == {1: ("sure", 4), 2: ("not sure", 8), 3: ("", 0)}
+    assert rows(html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string"))) == []
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
 
