@@ -202,7 +202,7 @@ REPORT_KEYS = (
 )
 REPORT_COLUMNS = REPORT_KEYS + MEASURES
 
-# SQL types of all fact and report columns.
+# SQL types of all columns of the stored fact and the stored report.
 COLUMN_TYPES = (
     dict.fromkeys(FACT_KEYS + REPORT_KEYS, "string")
     | dict.fromkeys(["ab_test_group_id", "customer_id", "dest_app_id", "campaign_id"], "bigint")

@@ -55,20 +55,21 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 class PartitionedTable:
-    """A table of ``columns`` stored at ``path`` in one folder for each ``dt``,
-    registered in the session catalog. ``dt`` is text."""
+    """A table of ``columns`` (with their SQL types) stored at ``path`` in one
+    folder for each ``dt``, registered in the session catalog. ``dt`` is text."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: list[str]):
+    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str]):
         self.spark = spark
         self.path = path
-        self.columns = columns
+        self.types = columns
+        self.columns = list(columns)
         self.name = f"adfunnel_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
         self._ensure_table()
 
     def _ensure_table(self) -> None:
         if self.spark.catalog.tableExists(self.name):
             return
-        ddl = ", ".join(f"`{c}` {'string' if c == 'dt' else COLUMN_TYPES[c]}" for c in self.columns)
+        ddl = ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (dt) LOCATION '{self.path}'"
@@ -163,14 +164,14 @@ class HourlyFactTable(PartitionedTable):
     """The hourly fact, stored by arrival hour."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, FACT_COLUMNS)
+        super().__init__(spark, path, {c: COLUMN_TYPES[c] for c in FACT_COLUMNS})
 
 
 class DailyReportTable(PartitionedTable):
     """The daily report, stored by arrival day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, [c for c in REPORT_COLUMNS if c != "dt"] + ["dt"])
+        super().__init__(spark, path, {c: COLUMN_TYPES[c] for c in REPORT_COLUMNS})
 
     def report(self) -> DataFrame:
         """The whole stored report, with the columns and types of the daily report."""

@@ -49,8 +49,8 @@ def _check_physical_schema(spark: SparkSession, tables_dir: str, name: str) -> N
     for f in declared.fields:
         if f.name not in found_types:
             raise ValueError(f"{name}: column {f.name} is missing")
-        if f.name == "dt" and isinstance(found_types[f.name], T.DateType):
-            continue  # folders named by day: Spark infers a date, the declared schema reads text
+        if f.name == "dt" and isinstance(found_types[f.name], (T.DateType, T.TimestampType)):
+            continue  # folders named by day or hour: Spark infers a time, the declared schema reads text
         if found_types[f.name] != f.dataType:
             raise ValueError(
                 f"{name}: column {f.name} has type {found_types[f.name].simpleString()}, "
