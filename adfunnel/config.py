@@ -46,10 +46,11 @@ class Experiment:
 
     ``install_treatment_label`` is the label the install stage gives the
     treatment spend arm; the established reports use a different name there
-    than in the other stages, so it is kept configurable.
+    than in the other stages, so it is kept configurable. Without a ``test_id``,
+    every test in the logs counts.
     """
 
-    test_id: int = 1101
+    test_id: int | None = 1101
     control_id: int = 2457
     treatment_id: int = 2519
     control_label: str = "control"

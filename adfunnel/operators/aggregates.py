@@ -66,11 +66,11 @@ def per_auction_outcomes(event_measure_rows: DataFrame) -> DataFrame:
     return sum_by(event_measure_rows, AUCTION_KEYS, D7_MEASURES)
 
 
-def capped_auction_rows(per_auction: DataFrame, exp: Experiment) -> DataFrame:
+def capped_auction_rows(per_auction: DataFrame, exp: Experiment, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-auction rows with the capped revenue and its square (currency units)."""
     r = F.col("customer_revenue_micros_d7")
     return per_auction.select(
-        *STAGE_KEYS, *D7_MEASURES,
+        *keep, *STAGE_KEYS, *D7_MEASURES,
         capped_micros(r, exp.revenue_cap_micros).alias("capped_customer_revenue_micros_d7"),
         squared_capped_units(r, exp.revenue_cap_micros).alias("squared_capped_customer_revenue_d7"),
     )

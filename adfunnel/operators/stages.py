@@ -37,12 +37,14 @@ ASSIGNMENTS = "bid_request__ab_test_assignments"
 
 
 def experiment_assignments(assignments: Column, exp: Experiment) -> Column:
-    """The elements of an assignment array that belong to the experiment.
+    """The elements of an assignment array that belong to the experiment, or to any
+    test with an id if the experiment names none.
 
     NULL and empty arrays give NULL/empty; an element listed twice stays twice
     unless ``exp.count_repeated_assignments`` is off, which keeps the first.
     """
-    mine = F.filter(assignments, lambda a: a.getField("id") == F.lit(exp.test_id))
+    mine = F.filter(assignments, lambda a: a.getField("id").isNotNull() if exp.test_id is None
+                    else a.getField("id") == F.lit(exp.test_id))
     return mine if exp.count_repeated_assignments else F.slice(mine, 1, 1)
 
 
@@ -165,7 +167,8 @@ RESOLVED_FIELDS = ["auction_id", "at", "bid__campaign_target_event_id"] + [
 
 
 def resolved_events(events: DataFrame, exp: Experiment,
-                    paths: tuple[str, ...] = EVENT_PATHS, hour_numbers: bool = False) -> DataFrame:
+                    paths: tuple[str, ...] = EVENT_PATHS, hour_numbers: bool = False,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Credited events with their attribution paths resolved, one row per
     experiment assignment.
 
@@ -186,7 +189,7 @@ def resolved_events(events: DataFrame, exp: Experiment,
                           viewthrough=F.col("is_viewthrough"), spend_group=SPEND_GROUP_SHORT,
                           hour_numbers=hour_numbers)
     return base.select(
-        "event_id", "dt",
+        *keep, "event_id", "dt",
         F.col("_r_auction_id").alias("auction_id"),
         F.col("_r_at").alias("impression_ms"),
         F.col("_r_bid__campaign_target_event_id").alias("target_event_id"),
@@ -200,7 +203,7 @@ RESOLVE_EVENT_PATHS_COLUMNS = ["event_id", "dt", "auction_id", "impression_ms",
                                "lag_ms"] + DIMS
 
 
-def event_measures(resolved: DataFrame, exp: Experiment) -> DataFrame:
+def event_measures(resolved: DataFrame, exp: Experiment, keep: tuple[str, ...] = ()) -> DataFrame:
     """Row-level seven-day measures of resolved events.
 
     Events outside the window (or with no impression time) contribute 0 to
@@ -212,7 +215,7 @@ def event_measures(resolved: DataFrame, exp: Experiment) -> DataFrame:
     target_hit = F.coalesce(win & is_target, F.lit(False))
     first_hit = F.coalesce(win & is_target & F.col("first_occurrence"), F.lit(False))
     return resolved.select(
-        "dt", "auction_id", *DIMS,
+        *keep, "dt", "auction_id", *DIMS,
         F.when(target_hit, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("target_events_d7"),
         F.when(F.coalesce(win, F.lit(False)), F.col("customer_revenue_micros"))
         .otherwise(F.lit(0).cast("long")).alias("customer_revenue_micros_d7"),

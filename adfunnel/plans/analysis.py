@@ -69,6 +69,11 @@ DOUBLE_SUMS = {"bids": "double", "aovx_nr_micros": "double",
                "squared_capped_customer_revenue_d7": "double"}
 
 
+def readout_sums() -> list[Column]:
+    """The sums that ``readout_stats`` needs; 0 where there is nothing."""
+    return _sums(READOUT_SUMS, DOUBLE_SUMS)
+
+
 def readout_stats(df: DataFrame) -> DataFrame:
     """Adds per-impression revenue, its variance and standard error, and rates."""
     n = F.col("impressions").cast("double")
@@ -88,7 +93,7 @@ def readout_stats(df: DataFrame) -> DataFrame:
 
 
 def arm_readout_from(launched: DataFrame) -> DataFrame:
-    sums = launched.groupBy("ab_test_group_id").agg(*_sums(READOUT_SUMS, DOUBLE_SUMS))
+    sums = launched.groupBy("ab_test_group_id").agg(*readout_sums())
     return readout_stats(sums)
 
 
@@ -107,7 +112,7 @@ def arm_readout_by_day(spark: SparkSession, tables_dir: str,
     before any ratio is taken."""
     f = _launched(spark, tables_dir, exp).where(F.col("impression_at").isNotNull())
     sums = f.groupBy("ab_test_group_id", day_of_label("impression_at").alias("impression_day")) \
-        .agg(*_sums(READOUT_SUMS, DOUBLE_SUMS))
+        .agg(*readout_sums())
     return readout_stats(sums)
 
 

@@ -47,6 +47,13 @@ FROM s
 
 ARM_READOUT_SQL = _readout_sql("ab_test_group_id")
 
+
+def one_test_readout_sql(test_id: int) -> str:
+    """The readout of one test over all hours, before and after the launch."""
+    sql = _readout_sql(f"{test_id} AS ab_test_id, ab_test_group_id").replace("1101", str(test_id))
+    return sql.replace("2023-08-15T22:00", "").replace("CASE WHEN impressions > 0 THEN sqrt((", "CASE WHEN revenue_variance >= 0 THEN sqrt((")
+
+
 ARM_READOUT_BY_DAY_SQL = _readout_sql(
     "ab_test_group_id, CAST(substr(impression_at, 1, 10) AS DATE) AS impression_day",
     "impression_at IS NOT NULL")
