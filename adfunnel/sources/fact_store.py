@@ -61,8 +61,9 @@ class PartitionedTable:
     def __init__(self, spark: SparkSession, path: str, columns: dict[str, str]):
         self.spark = spark
         self.path = path
-        self.types = columns
-        self.columns = list(columns)
+        # Partition columns come last, and writes go by position.
+        self.types = {c: kind for c, kind in columns.items() if c != "dt"} | {"dt": "string"}
+        self.columns = list(self.types)
         self.name = f"adfunnel_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
         self._ensure_table()
 
