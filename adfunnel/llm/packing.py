@@ -138,9 +138,11 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
     with open(path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
     added, described = (), os.path.splitext(path)[0] + ".json"
+    whole = docs.sparkSession.sparkContext.broadcast(None)
     if os.path.exists(described):
         with open(described, encoding="utf-8") as f:
-            added = tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
+            whole = docs.sparkSession.sparkContext.broadcast(f.read())
+        added = tuple((t["content"], t["id"]) for t in json.loads(whole.value)["added_tokens"])
     kind = docs.schema[id_col].dataType.simpleString()
     schema = (f"{id_col} {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
               "sequence_id long, offset long")
@@ -150,6 +152,17 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, packer, first = _encoding(ranks.value, added), Packer(limits), None
 
+        def encode(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:
+                # The fast encoder gives up on white space of about a million characters.
+                if whole.value is None:
+                    raise
+                from tokenizers import Tokenizer
+
+                return Tokenizer.from_str(whole.value).encode(text, add_special_tokens=False).ids
+
         def placed(found: Iterator[tuple]) -> list[tuple]:
             return [(doc, start, length, zlib.crc32(ids[start:start + length].tobytes()), len(ids),
                      first + sequence, offset)
@@ -160,7 +173,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
                 out = []
                 for doc, text, task in zip(*(c.to_pylist() for c in part.columns)):
                     first = task << 36 if first is None else first
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_TEXT], "<u4")
+                    ids = np.array([*encode(text or ""), END_OF_TEXT], "<u4")
                     out += placed(packer.add(len(ids), len(ids), (doc, ids)))
                 yield from arrow_rows(out, arrow)
         if first is not None:

@@ -199,6 +199,17 @@ def test_similar_texts_share_a_key(least):
             assert np.intersect1d(near_dedup.rarest_keys(a, counts, least), near_dedup.rarest_keys(b, counts, least)).size
 
 
+def test_packing_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    text = " " * 1_000_000 + "x <|endoftext|>"
+    ids = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode(
+        text, add_special_tokens=False).ids
+    found = rows(packing.pack_documents(spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")))
+    mine = [r for r in found if r["doc_id"] == 1]
+    assert {r["doc_tokens"] for r in mine} == {len(ids) + 1} == {sum(r["length"] for r in mine)}
+
+
 @pytest.mark.parametrize("html,text", [
     ('<div><p class="ad">Buy<p>Real text</div>', "Real text"),  # a new paragraph ends the advert
     ('<article><p class="share-price">up</p><div class="related-work">see</div></article>', "up see"),
