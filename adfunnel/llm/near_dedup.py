@@ -1,11 +1,11 @@
-"""Near-duplicate documents by an exact prefix filter and banded alignment.
+"""Near-duplicate documents by Order MinHash and banded alignment.
 
-An edit of one word changes two pairs of neighbouring words at most, so texts
-within the limit on edits share a known number of pairs. If each text is looked
-up by so many of its pairs that fewer than this number are left out, similar
-texts always meet, whatever was edited and however short they are. All texts
-leave out their most frequent pairs, so others rarely meet. Texts that share a
-pair are candidates, and an alignment of their words within a band decides.
+Each value of a sketch samples the few runs of neighbouring words with the
+smallest hashes, and keeps them in the order of the text. Repeated runs are
+numbered, so each counts. Texts that agree in a value share these runs in the
+same order, which is likely for texts that differ by few edits and rare for
+others. They are candidates, and an alignment of their words within a band
+decides.
 
 Copies with the same text are taken together first. Within a group of
 candidates, texts are compared with a few pivots instead of with each other, so
@@ -14,12 +14,10 @@ the work grows with the size of a group and not with its square.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import md5
-from math import ceil
+from math import ceil, log
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,36 +25,51 @@ from adfunnel.llm.common import WordHashes, gram_hashes, map_rows, mix, plain_wo
 from adfunnel.operators.joins import broadcast_if_bounded
 
 SIMILARITY = 0.8
-# Places of the table that counts runs, in parts that are added up separately.
-# Runs that share a place look more frequent than they are, which costs needless
-# comparisons but loses none.
-PLACES = 1 << 23
-PARTS = 64
-_MOST = 2**16 - 1
-
-
-def run_keys(words: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
-    """32-bit keys of the runs of neighbouring words by which a text, given as
-    16-bit word hashes, is looked up. A repeated run has a new key each time."""
-    # From three quarters on, similar texts always share a pair of words, below only single ones.
-    keys = gram_hashes(words, min(2 if least >= 0.75 else 1, len(words))) if len(words) else np.empty(0, np.uint64)
-    keys.sort()
-    before = np.arange(len(keys)) - np.searchsorted(keys, keys)
-    return (mix(keys + before.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
-
-
-def rarest_keys(words: np.ndarray, counts: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
-    """The keys by which a text meets all similar ones: the rarest by ``counts``,
-    without those that no other text has."""
-    keys = run_keys(words, least)
-    if not len(keys):
-        return keys
+# Chance that two texts with all edits that ``SIMILARITY`` allows, spread as
+# badly as possible, agree in no value of their sketches.
+MISSED = 0.001
+# Texts of fewer words are sketched by single words, as a few edits leave them
+# hardly any pair of words.
+SHORT = 20
+
+
+def order_sketch(words: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
+    """The Order MinHash values of a text, given as word hashes."""
+    # From three quarters on, similar texts always share pairs of words, below only single ones.
     length = 2 if least >= 0.75 else 1
-    # Keys that the text shares with any similar one, which is as long or longer.
-    common = max(1, ceil(len(words) * (1 - length * (1 - least)) - length + 1 - 1e-6))
-    times = counts[keys % np.uint32(len(counts))]
-    taken = np.lexsort((keys, times))[:len(keys) - common + 1]
-    return keys[taken[times[taken] > 1]]
+    shared = 1 - length * (1 - least)
+    values = ceil(log(MISSED) / log(1 - (shared / (2 - shared)) ** 2))
+    found = []
+    if length == 1 or len(words) >= SHORT:
+        found.append(_sampled(words, length, 2, values))
+    # Texts around the limit have both kinds, so that they meet those on either side.
+    if len(words) <= SHORT / least:
+        found.append(_sampled(words, 1, 3 if length == 2 else 1, values))
+    return np.unique(np.concatenate(found))
+
+
+def _sampled(words: np.ndarray, length: int, sample: int, values: int) -> np.ndarray:
+    """``values`` hashes, each of the ``sample`` runs of ``length`` words that
+    are smallest by its own order, as they follow each other in the text."""
+    runs = gram_hashes(words, min(length, len(words))) if len(words) else np.empty(0, np.uint64)
+    if not len(runs):
+        return runs
+    order = np.argsort(runs, kind="stable")
+    ranked = runs[order]
+    before = np.empty(len(runs), np.uint64)
+    before[order] = np.arange(len(runs)) - np.searchsorted(ranked, ranked)
+    runs = mix(runs + before)
+    sample = min(sample, len(runs))
+    factors = mix(np.arange(1, values + 1, dtype=np.uint64)) | np.uint64(1)
+    found = np.arange(values, dtype=np.uint64) + np.uint64(values * (4 * length + sample))
+    # Long texts are hashed for a few values at a time.
+    step = max(1, (1 << 18) // len(runs))
+    for at in range(0, values, step):
+        hashed = runs * factors[at:at + step, None]
+        places = np.sort(np.argpartition(hashed, sample - 1, axis=1)[:, :sample], axis=1)
+        for place in places.T:
+            found[at:at + step] = mix(found[at:at + step] + runs[place])
+    return found
 
 
 def edit_similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
@@ -162,83 +175,37 @@ def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return stored(found.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _key_counts(words: DataFrame, least: float) -> np.ndarray:
-    """How often the keys of each place occur in ``words``, up to a limit.
-
-    Tasks count on their own, and the parts of their tables are added up in
-    parallel. The size of the result does not depend on the number of texts."""
-    size = PLACES // PARTS
-
-    def packed(part: int, counts: np.ndarray) -> pa.RecordBatch:
-        data = pa.compress(np.minimum(counts, _MOST).astype("<u2").tobytes(), "zstd", asbytes=True)
-        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([data], pa.binary())], ["part", "counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, n = np.zeros(PLACES, np.uint32), [], 0
-
-        def add() -> None:
-            places, times = np.unique(np.concatenate(waiting) % np.uint32(PLACES), return_counts=True)
-            total[places] += times.astype(np.uint32)
-            waiting.clear()
-
-        for batch in batches:
-            for text in batch.column(0):
-                waiting.append(run_keys(np.frombuffer(text.as_py(), "<u2"), least))
-                n += len(waiting[-1])
-                if n > 1 << 20:
-                    add()
-                    n = 0
-        if waiting:
-            add()
-        if total.any():
-            for part in range(PARTS):
-                yield packed(part, total[part * size:(part + 1) * size])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, data in zip(*(c.to_pylist() for c in batch.columns)):
-                counts = np.frombuffer(pa.decompress(data, 2 * size, "zstd", asbytes=True), "<u2")
-                total[part] = np.minimum(total.get(part, 0) + counts.astype(np.uint32), _MOST)
-        for part, counts in total.items():
-            yield packed(part, counts)
-
-    schema = "part int, counts binary"
-    found = words.select("words").mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add_up, schema)
-    counts = np.zeros((PARTS, size), np.uint16)
-    for part, data in found.collect():
-        counts[part] = np.frombuffer(pa.decompress(bytes(data), 2 * size, "zstd", asbytes=True), "<u2")
-    return counts.ravel()
-
-
 def _buckets(texts: DataFrame, least: float) -> DataFrame:
-    """``texts`` (node, n, words) by the keys that at least two of them are looked up by."""
-    counts = texts.sparkSession.sparkContext.broadcast(_key_counts(texts, least))
-
+    """``texts`` (node, n, words) by the values of their sketches that at least two of them have."""
     def make():
         def row(node, n, words):
-            return node, n, rarest_keys(np.frombuffer(words, "<u2"), counts.value, least).view(np.int32)
+            return node, n, order_sketch(np.frombuffer(words, "<u2"), least).view(np.int64)
         return row
 
-    keyed = map_rows(texts.select("node", "n", "words"), make, "node long, n int, keys array<int>")
-    buckets = stored(keyed.select("node", "n", F.explode("keys").alias("bucket")))
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    return stored(buckets.join(shared, "bucket").select("bucket", "node", "n"))
+    sketches = stored(map_rows(texts.select("node", "n", "words"), make, "node long, n int, sketch array<long>"))
+    shared = stored(sketches.select(F.explode("sketch").alias("bucket")).groupBy("bucket").count()
+                    .where("count > 1").select("bucket"))
+    return stored(sketches.select(F.explode("sketch").alias("bucket"), "node", "n").join(
+        broadcast_if_bounded(shared), "bucket"))
 
 
 def _compared(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     """``pairs`` (node, pivot) with whether their texts are similar."""
-    both = pairs.join(words, "node").join(words.toDF("pivot", "pivot_words"), "pivot")
-    # Few bytes can be much work here, so the pairs are spread by number.
+    pairs = stored(pairs)
+    # Only the words of texts in these pairs are moved.
+    first, second = (words.toDF(name, f"{name}_words").join(
+        broadcast_if_bounded(pairs.select(name).distinct()), name, "left_semi") for name in ("pivot", "node"))
+    # Few bytes can be much work here, so the pairs are spread by number. A
+    # pivot can have many pairs, but a node has few.
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = both.repartition(tasks, "node", "pivot")
+    both = pairs.join(first, "pivot").repartition(tasks, "node").join(second.repartition(tasks, "node"), "node")
 
     def make():
         def row(node, pivot, a, b):
             return node, pivot, edit_similar(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"), least)
         return row
 
-    return stored(map_rows(both.select("node", "pivot", "words", "pivot_words"), make,
+    return stored(map_rows(both.select("node", "pivot", "node_words", "pivot_words"), make,
                            "node long, pivot long, similar boolean"))
 
 
@@ -246,18 +213,21 @@ def _classes(buckets: DataFrame, words: DataFrame, least: float) -> DataFrame:
     """The nodes of ``buckets`` (bucket, node, n) that are similar to others,
     each with the smallest node of its class.
 
-    In every round, a few nodes of each bucket become pivots and are compared
-    with those of its nodes that are not in their class yet. The next pivots
-    come from nodes outside the classes of all earlier ones. This ends when each
-    node has been a pivot or is in the class of one. Later rounds, in which
-    little is left, take more pivots at a time.
+    First, all nodes of a bucket are compared with its smallest one, which is
+    the same in most buckets of a group and so joins the group at little cost.
+    In the rounds after that, each class in a bucket has a pivot of its own,
+    compared with the nodes of other classes. It is another one in each bucket,
+    so that classes which are linked by any of their nodes find each other. This
+    ends when every class left in a bucket has had a pivot. Later rounds, in
+    which little is left, take more pivots at a time.
     """
     members = buckets.withColumns({"root": F.col("node"), "open": F.lit(True)})
     roots, pivots_each = None, 1
     while True:
         slot = F.pmod(F.xxhash64("node"), F.lit(pivots_each))
+        order = F.lit(0) if roots is None else F.xxhash64("node", "bucket")
         pivots = members.where("open").groupBy("bucket", slot.alias("slot")).agg(
-            F.min(F.struct("node", "n", "root")).alias("p")).select(
+            F.min(F.struct(order.alias("order"), "node", "n", "root")).alias("p")).select(
             "bucket", F.col("p.node").alias("pivot"), F.col("p.n").alias("m"), F.col("p.root").alias("pivot_root"))
         pivots = stored(pivots)
         # Texts whose lengths differ by more cannot be similar.
@@ -265,7 +235,8 @@ def _classes(buckets: DataFrame, words: DataFrame, least: float) -> DataFrame:
             F.least("n", "m") >= F.greatest("n", "m") * least - 1).select(
             F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot")).distinct()
         similar = _compared(asked, words, least).where("similar").select("node", "pivot")
-        if roots is not None:
+        first = roots is None
+        if not first:
             similar = similar.unionByName(roots.withColumnRenamed("root", "pivot"))
         roots = connected(similar)
         members = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -273,13 +244,13 @@ def _classes(buckets: DataFrame, words: DataFrame, least: float) -> DataFrame:
             "bucket", F.coalesce("root", "node").alias("root")).distinct().withColumn("met", F.lit(True))
         members = members.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
         members = members.join(used, ["bucket", "root"], "left").select(
-            "bucket", "node", "n", "root", (F.col("open") & F.col("met").isNull()).alias("open"))
-        # Buckets without open nodes, or with a single node, are done.
-        going = members.groupBy("bucket").agg(F.max("open").alias("any"), F.count(F.lit(1)).alias("size"))
-        members = stored(members.join(going.where("any and size > 1").select("bucket"), "bucket"))
+            "bucket", "node", "n", "root", (F.lit(first) | F.col("open") & F.col("met").isNull()).alias("open"))
+        # Buckets without open nodes, or with a single class, are done.
+        going = members.groupBy("bucket").agg(F.max("open").alias("any"), F.min("root").alias("a"), F.max("root").alias("b"))
+        members = stored(members.join(going.where("any and a < b").select("bucket"), "bucket"))
         if members.isEmpty():
             return roots
-        pivots_each = min(8 * pivots_each, 512)
+        pivots_each = 1 if first else min(8 * pivots_each, 512)
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 import corpus_pipeline
 from adfunnel.llm import (decontaminate, fingerprints, html_text, jobs, near_dedup, packing, pii, quality, secrets,
                           substring_dedup, url_filter)
+from adfunnel.llm.common import WordHashes, plain_words
 
 LINE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen " \
        "seventeen eighteen nineteen twenty twentyone twentytwo twentythree"
@@ -186,17 +187,39 @@ def test_near_copies_with_scattered_edits_and_in_short_texts(spark):
 
 
 @pytest.mark.parametrize("least", [0.5, 0.75, 0.8, 0.9])
-def test_similar_texts_share_a_key(least):
-    pick, counts = random.Random(8), np.full(64, 2, np.uint16)
-    for _ in range(2000):
-        a = [pick.randrange(60) for _ in range(pick.randrange(1, 40))]
+def test_similar_texts_share_a_value(least):
+    pick, similar, met = random.Random(8), 0, 0
+    for _ in range(3000):
+        a = [pick.randrange(5000) for _ in range(pick.randrange(1, 60))]
         b = list(a)
         for _ in range(pick.randrange(1 + int((1 - least) * len(a) * 1.3))):
             at = pick.randrange(len(b) + 1)
-            b[at:at + pick.randrange(2)] = [pick.randrange(60)] * pick.randrange(2)
+            b[at:at + pick.randrange(2)] = [pick.randrange(5000)] * pick.randrange(2)
         a, b = np.array(a, "<u2"), np.array(b, "<u2")
         if len(b) and near_dedup.edit_similar(a, b, least):
-            assert np.intersect1d(near_dedup.rarest_keys(a, counts, least), near_dedup.rarest_keys(b, counts, least)).size
+            similar += 1
+            met += bool(np.intersect1d(near_dedup.order_sketch(a, least), near_dedup.order_sketch(b, least)).size)
+    assert similar > 1000 and met >= 0.995 * similar
+
+
+def test_near_copies_find_the_classes_of_all_pairs(spark):
+    """Chains of edits, in which the ends are not similar, are classes as a comparison of all pairs finds them."""
+    pick, texts = random.Random(9), []
+    for _ in range(12):
+        text = [f"w{pick.randrange(5000)}" for _ in range(pick.randrange(8, 90))]
+        for _ in range(8):
+            texts.append(" ".join(text))
+            text = [w if pick.random() > 0.12 else f"w{pick.randrange(5000)}" for w in text]
+    hashes = WordHashes()
+    words = [hashes.of(plain_words(t)).astype("<u2") for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if root[i] != root[j] and near_dedup.edit_similar(words[i], words[j]):
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    found = rows(near_dedup.find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(root))
 
 
 def test_packing_very_long_white_space(spark):
