@@ -217,7 +217,8 @@ def _classes(buckets: DataFrame, words: DataFrame, least: float) -> DataFrame:
     the same in most buckets of a group and so joins the group at little cost.
     In the rounds after that, each class in a bucket has a pivot of its own,
     compared with the nodes of other classes. It is another one in each bucket,
-    so that classes which are linked by any of their nodes find each other. This
+    so that classes linked by other nodes than their first pivots mostly find
+    each other; a link is missed if neither of its nodes is ever a pivot. This
     ends when every class left in a bucket has had a pivot. Later rounds, in
     which little is left, take more pivots at a time.
     """
