@@ -7,21 +7,25 @@ same order, which is likely for texts that differ by few edits and rare for
 others. They are candidates, and an alignment of their words within a band
 decides.
 
-Copies with the same text are taken together first. Within a group of
-candidates, texts are compared with a few pivots instead of with each other, so
-the work grows with the size of a group and not with its square.
+Copies with the same text are taken together first. Then the texts of a group of
+candidates are compared with one of them, which settles most groups. Only where
+several classes remain are their texts compared with each other, in blocks of
+bounded size and after a look at their word counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import md5
+from itertools import groupby
 from math import ceil, log
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.common import WordHashes, gram_hashes, map_rows, mix, plain_words, stored
+from adfunnel.llm.common import WordHashes, gram_hashes, map_rows, mix, pieces, plain_words, stored
 from adfunnel.operators.joins import broadcast_if_bounded
 
 SIMILARITY = 0.8
@@ -31,6 +35,8 @@ MISSED = 0.001
 # Texts of fewer words are sketched by single words, as a few edits leave them
 # hardly any pair of words.
 SHORT = 20
+# Texts of a bucket that are compared with each other in one task.
+SLOT = 1024
 
 
 def order_sketch(words: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
@@ -215,43 +221,80 @@ def _classes(buckets: DataFrame, words: DataFrame, least: float) -> DataFrame:
 
     First, all nodes of a bucket are compared with its smallest one, which is
     the same in most buckets of a group and so joins the group at little cost.
-    In the rounds after that, each class in a bucket has a pivot of its own,
-    compared with the nodes of other classes. It is another one in each bucket,
-    so that classes linked by other nodes than their first pivots mostly find
-    each other; a link is missed if neither of its nodes is ever a pivot. This
-    ends when every class left in a bucket has had a pivot. Later rounds, in
-    which little is left, take more pivots at a time.
+    Buckets that still hold several classes are then searched for links between
+    these, whatever nodes they join.
     """
-    members = buckets.withColumns({"root": F.col("node"), "open": F.lit(True)})
-    roots, pivots_each = None, 1
-    while True:
-        slot = F.pmod(F.xxhash64("node"), F.lit(pivots_each))
-        order = F.lit(0) if roots is None else F.xxhash64("node", "bucket")
-        pivots = members.where("open").groupBy("bucket", slot.alias("slot")).agg(
-            F.min(F.struct(order.alias("order"), "node", "n", "root")).alias("p")).select(
-            "bucket", F.col("p.node").alias("pivot"), F.col("p.n").alias("m"), F.col("p.root").alias("pivot_root"))
-        pivots = stored(pivots)
-        # Texts whose lengths differ by more cannot be similar.
-        asked = members.join(pivots, "bucket").where("root != pivot_root").where(
-            F.least("n", "m") >= F.greatest("n", "m") * least - 1).select(
-            F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot")).distinct()
-        similar = _compared(asked, words, least).where("similar").select("node", "pivot")
-        first = roots is None
-        if not first:
-            similar = similar.unionByName(roots.withColumnRenamed("root", "pivot"))
-        roots = connected(similar)
-        members = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        used = pivots.select("bucket", F.col("pivot").alias("node")).join(roots, "node", "left").select(
-            "bucket", F.coalesce("root", "node").alias("root")).distinct().withColumn("met", F.lit(True))
-        members = members.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-        members = members.join(used, ["bucket", "root"], "left").select(
-            "bucket", "node", "n", "root", (F.lit(first) | F.col("open") & F.col("met").isNull()).alias("open"))
-        # Buckets without open nodes, or with a single class, are done.
-        going = members.groupBy("bucket").agg(F.max("open").alias("any"), F.min("root").alias("a"), F.max("root").alias("b"))
-        members = stored(members.join(going.where("any and a < b").select("bucket"), "bucket"))
-        if members.isEmpty():
-            return roots
-        pivots_each = 1 if first else min(8 * pivots_each, 512)
+    pivots = buckets.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("p")).select(
+        "bucket", F.col("p.node").alias("pivot"), F.col("p.n").alias("m"))
+    # Texts whose lengths differ by more cannot be similar.
+    asked = buckets.join(pivots, "bucket").where("node != pivot").where(
+        F.least("n", "m") >= F.greatest("n", "m") * least - 1).select("node", "pivot").distinct()
+    roots = connected(_compared(asked, words, least).where("similar").select("node", "pivot"))
+    members = stored(buckets.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
+    # Two nodes have just been compared.
+    mixed = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.min("root").alias("a"), F.max("root").alias("b")).where("size > 2 and a < b")
+    links = _links(members.join(mixed.select("bucket", "size"), "bucket"), words, least)
+    return connected(roots.withColumnRenamed("root", "pivot").unionByName(links))
+
+
+def _links(members: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """Links (node, pivot) between roots that have similar nodes in a bucket of
+    ``members`` (bucket, node, root, size).
+
+    The nodes of a large bucket are dealt into slots, and each pair of slots is
+    a block of its own, so that no task holds more than two slots at a time."""
+    slots = F.ceil(F.col("size") / SLOT).cast("int")
+    dealt = members.withColumn("slot", F.pmod(F.xxhash64("node"), slots).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), slots - 1))).select(
+        F.xxhash64("bucket", F.least("slot", "other"), F.greatest("slot", "other")).alias("block"),
+        (F.col("slot") > F.col("other")).alias("upper"), (F.col("slot") != F.col("other")).alias("across"), "node", "root")
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = dealt.join(words, "node").repartition(tasks, "block").sortWithinPartitions("block").select(
+        "block", "upper", "across", "root", "words")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for part in pieces(batch) for row in zip(*(c.to_pylist() for c in part.columns)))
+        for _, block in groupby(rows, lambda row: row[0]):
+            _, upper, across, roots, texts = zip(*block)
+            found = class_links([np.frombuffer(t, "<u2") for t in texts], np.array(roots),
+                                np.array(upper) if across[0] else None, least)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["node", "pivot"])
+
+    return stored(blocks.mapInArrow(run, "node long, pivot long").distinct())
+
+
+def class_links(texts: list[np.ndarray], roots: np.ndarray, side: np.ndarray | None = None,
+                least: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Pairs of ``roots`` that connect all classes with similar ``texts``. Where
+    ``side`` is given, only texts of different sides are compared.
+
+    Words are counted by 256 values of their hash. Each edit changes two of these
+    counts at most, which rules out nearly all pairs before they are aligned."""
+    order = np.argsort([len(t) for t in texts], kind="stable")
+    texts, roots = [texts[i] for i in order], roots[order]
+    side = None if side is None else side[order]
+    sizes = np.array([len(t) for t in texts])
+    # Cut counts differ by no more than whole ones.
+    counts = np.stack([np.bincount(t & 255, minlength=256).clip(max=255) for t in texts]).astype(np.uint8)
+    ends = np.searchsorted(sizes, sizes / least + 1, "right")
+    found = []
+    for i, end in enumerate(ends):
+        others = roots[i + 1:end] != roots[i]
+        if side is not None:
+            others &= side[i + 1:end] != side[i]
+        places = np.flatnonzero(others) + i + 1
+        if not len(places):
+            continue
+        near = counts[places]
+        apart = (np.maximum(near, counts[i]) - np.minimum(near, counts[i])).sum(axis=1, dtype=np.int64)
+        edits = (sizes[places] * (1 - least) + 1e-9).astype(np.int64)
+        for j in places[apart <= 2 * edits - (sizes[places] - sizes[i])]:
+            if roots[i] != roots[j] and edit_similar(texts[i], texts[j], least):
+                found.append((int(roots[j]), int(roots[i])))
+                roots[roots == roots[j]] = roots[i]
+    return found
 
 
 def connected(links: DataFrame) -> DataFrame:

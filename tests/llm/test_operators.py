@@ -202,8 +202,11 @@ def test_similar_texts_share_a_value(least):
     assert similar > 1000 and met >= 0.995 * similar
 
 
-def test_near_copies_find_the_classes_of_all_pairs(spark):
-    """Chains of edits, in which the ends are not similar, are classes as a comparison of all pairs finds them."""
+@pytest.mark.parametrize("slot", [near_dedup.SLOT, 2])
+def test_near_copies_find_the_classes_of_all_pairs(spark, monkeypatch, slot):
+    """Chains of edits, in which the ends are not similar, are classes as a comparison of all pairs finds them,
+    also where groups are compared in several blocks."""
+    monkeypatch.setattr(near_dedup, "SLOT", slot)
     pick, texts = random.Random(9), []
     for _ in range(12):
         text = [f"w{pick.randrange(5000)}" for _ in range(pick.randrange(8, 90))]
