@@ -113,6 +113,20 @@ def test_streaming_impression_totals_and_late_events(spark, small_dir, work):
         audits.late_conversion_audit(spark, small_dir).agg(F.sum("rows")).first()[0]
 
 
+@pytest.mark.parametrize("by_hour", [False, True])
+def test_streams_read_logs_stored_as_folders(spark, small_dir, tmp_path, by_hour):
+    """A log may be one file, a folder of files, or a folder with one for each hour."""
+    for name in LOGS:
+        writer = read_log(spark, small_dir, name).repartition(3).write
+        (writer.partitionBy("dt") if by_hour else writer).parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (jobs.streaming_impression_totals,):
+        want = query(spark, small_dir)
+        assert want.count() > 0
+        assert _same(query(spark, str(tmp_path)), want)
+    deliveries = jobs.streaming_dedup_impressions(spark, str(tmp_path))
+    assert deliveries.count() == read_log(spark, small_dir, "impression_log").select("impression_id").distinct().count()
+
+
 def test_streaming_dedup_emits_each_impression_once(spark, small_dir, work):
     landing = os.path.join(work, "landing_dedup")
     out, ck = os.path.join(work, "dedup"), os.path.join(work, "ckpt_dedup")
