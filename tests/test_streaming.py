@@ -119,7 +119,7 @@ def test_streams_read_logs_stored_as_folders(spark, small_dir, tmp_path, by_hour
     for name in LOGS:
         writer = read_log(spark, small_dir, name).repartition(3).write
         (writer.partitionBy("dt") if by_hour else writer).parquet(str(tmp_path / f"{name}.parquet"))
-    for query in (jobs.streaming_impression_totals,):
+    for query in (jobs.streaming_impression_totals, jobs.streaming_late_event_tracking):
         want = query(spark, small_dir)
         assert want.count() > 0
         assert _same(query(spark, str(tmp_path)), want)
