@@ -76,7 +76,7 @@ def write_hourly_funnel(spark: SparkSession, tables_dir: str, fact_path: str, st
     """Compute the funnel for ``[start, end)``, open when None, and replace that
     range in the stored fact. Returns the values of ``dt`` that have rows."""
     table = HourlyFactTable(spark, fact_path)
-    return table.replace_range(hourly_funnel(spark, tables_dir, start, end, exp), start, end)
+    return table.replace_range(hourly_funnel(spark, tables_dir, start, end, exp, to_store=True), start, end, together=True)
 
 
 _PROGRESS_SCHEMA = T.StructType([

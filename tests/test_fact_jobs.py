@@ -58,6 +58,22 @@ def test_write_then_rerun_clears_emptied_hour(spark, small_dir):
     assert _rows(table.read()) == others_rows
 
 
+def test_rerun_writes_only_the_fact(spark, small_dir, tmp_path, monkeypatch):
+    """A rerun stores its rows once, without a second copy of them elsewhere, and
+    moves them by hour before they get names."""
+    fact_path = str(tmp_path / "fact")
+    written = fact_jobs.write_hourly_funnel(spark, small_dir, fact_path, START, END)
+    files = HourlyFactTable(spark, fact_path).files()
+    copies = []
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: copies.append(df) or df)
+    fact_jobs.rerun_fact_hours(spark, small_dir, fact_path, written)
+    now = HourlyFactTable(spark, fact_path).files()
+    assert not copies
+    assert now.keys() == files.keys() and all(now[dt] != files[dt] for dt in written)
+    plan = hourly_funnel(spark, small_dir, START, END, to_store=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftOuter") < plan.index("RebalancePartitions")
+
+
 def test_backfill_resumes_without_duplicates(spark, small_dir):
     work = tempfile.mkdtemp(prefix="adfunnel-test-")
     one_shot = os.path.join(work, "one_shot")
