@@ -138,3 +138,12 @@ def test_streaming_dedup_emits_each_impression_once(spark, small_dir, work):
         .select(*jobs.DEDUP_COLUMNS)
     assert got.count() == got.select("impression_id").distinct().count()
     assert _same(got, want)
+
+
+def test_streamed_totals_without_rows(spark, small_dir, tmp_path):
+    for name in ("impression_log", "app_event_log"):
+        read_log(spark, small_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (jobs.streaming_impression_totals, jobs.streaming_late_event_tracking):
+        found = query(spark, str(tmp_path))
+        assert found.columns == query(spark, small_dir).columns
+        assert found.count() == 0
