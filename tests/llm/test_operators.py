@@ -323,6 +323,18 @@ def test_page_text(spark):
     assert found == {1: "T & U ab c", 2: "first own text", 3: "second own text", 4: "", 5: ""}
 
 
+def test_suffix_array_of_each_host(spark):
+    texts = {("a.example", 1): "b a c a b a c", ("a.example", 2): "c a b a", ("b.example", 3): "b a c", ("b.example", 4): "a"}
+    pages = [(row, f"http://{host.upper()}/{row}", text) for (host, row), text in texts.items()]
+    found = html_text.suffix_array(spark.createDataFrame(pages, "row long, url string, text string"), 3)
+    got = [(r["host"], r["suffix"], r["row"], r["at"]) for r in found.collect()]
+    words = {k: t.split() for k, t in texts.items()}
+    assert [g[:2] for g in got] == sorted(g[:2] for g in got)
+    assert sorted(got) == sorted((host, " ".join(w[at:at + 3]), row, at) for (host, row), w in words.items() for at in range(len(w) - 2))
+    # "b a c" repeats on one page and on another host only.
+    assert {tuple(r) for r in html_text._repeated(found).collect()} == {(1, 2), (1, 3), (2, 0), (2, 1)}
+
+
 def test_page_under_two_urls_keeps_its_text(spark):
     notice, text = "this site keeps a record of every visit and of every page", "own words of a page that two urls lead to"
     page = f"<div>{notice}</div><div>{text}</div>"
