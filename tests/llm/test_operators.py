@@ -225,6 +225,20 @@ def test_near_copies_find_the_classes_of_all_pairs(spark, monkeypatch, slot):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(root))
 
 
+def test_link_search_moves_only_texts_that_may_be_similar(spark, monkeypatch):
+    """Texts that share no more than a passage are told apart by their word counts."""
+    pick, moved = random.Random(10), []
+    texts = [np.array([pick.randrange(1 << 16) for _ in range(200)], "<u2") for _ in range(12)]
+    texts.append(np.concatenate([texts[3][:-5], texts[4][:5]]))
+    words = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(texts)], "node long, words binary")
+    members = spark.createDataFrame([(b, i, i, 13) for b in (1, 2) for i in range(13)], "bucket long, node long, root long, size long")
+    keep = near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df: moved.append(keep(df)) or moved[-1])
+    found = near_dedup._links(members, words, 0.8)
+    assert {frozenset(r) for r in found.collect()} == {frozenset((3, 12))}
+    assert {r["node"] for r in moved[0].collect()} == {3, 12}
+
+
 def test_packing_very_long_white_space(spark):
     from tokenizers import Tokenizer
 
