@@ -239,6 +239,47 @@ def test_link_search_moves_only_texts_that_may_be_similar(spark, monkeypatch):
     assert {r["node"] for r in moved[0].collect()} == {3, 12}
 
 
+def test_link_search_tells_long_texts_apart(spark, monkeypatch):
+    """Word counts of long texts are fine enough to rule out others of the same length."""
+    pick, moved = np.random.default_rng(11), []
+    texts = [pick.integers(0, 1 << 16, n).astype("<u2") for n in (20, 24, 5000, 5001, 4095, 4097, 5000, 30)]
+    texts.append(np.concatenate([texts[4][40:], texts[2][:100]]))
+    words = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(texts)], "node long, words binary")
+    members = spark.createDataFrame([(1, i, i, 9) for i in range(9)], "bucket long, node long, root long, size long")
+    keep = near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df: moved.append(keep(df)) or moved[-1])
+    found = near_dedup._links(members, words, 0.8)
+    assert {frozenset(r) for r in found.collect()} == {frozenset((4, 8))}
+    assert {r["node"] for r in moved[0].collect()} == {4, 8}
+
+
+def test_near_copies_compare_only_texts_that_may_be_similar(spark, monkeypatch):
+    """Of texts with a common passage, only those whose word counts leave a link possible are brought together."""
+    pick, moved = random.Random(12), []
+    passage = [f"w{i}" for i in range(70)]
+    texts = [" ".join([*passage, *(f"v{pick.randrange(50000)}" for _ in range(60))]) for _ in range(40)]
+    texts.append(texts[7].replace("w5 ", "changed "))
+    keep = near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df: moved.append(keep(df)) or moved[-1])
+    found = rows(near_dedup.find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i % 40 if i != 40 else 7 for i in range(41)}
+    asked = [df.count() for df in moved if df.columns == ["node", "pivot"]]
+    assert asked[0] >= 30 and asked[1] <= 1
+
+
+def test_word_counts_never_rule_out_similar_texts():
+    """Also where the texts have different numbers of counts, or words that are repeated very often."""
+    pick, similar = np.random.default_rng(13), 0
+    for n in [*range(1, 70), *[127, 128, 255, 256, 300, 1023, 1024, 4100, 9000] * 4]:
+        a = pick.integers(0, pick.choice([3, 300, 1 << 16]), n).astype("<u2")
+        b = np.delete(a, pick.integers(0, n, pick.integers(0, n // 6 + 1)))
+        b[pick.integers(0, max(len(b), 1), len(b) // 40)] = 7
+        if near_dedup.edit_similar(a, b):
+            similar += 1
+            assert near_dedup.class_links([a, b], np.array([1, 2]))
+    assert similar > 50
+
+
 def test_packing_very_long_white_space(spark):
     from tokenizers import Tokenizer
 
