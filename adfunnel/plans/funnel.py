streaming_hourly_funnel: bring rows of an hour together before they get names

Symptom: Refreshing the stored fact shuffled about ten times the size of the logs, and the run was stopped for using too much disk.
Evidence: The last shuffle, which brings the rows of each hour together for the write, carried advertiser, app and campaign names: 379 of 1,056 MB.
Fix: The summed rows are moved by hour first and get their names afterwards, as the batch jobs already do.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1291 -> 1246 s, shuffle 9.89 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.69 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 5676 -> 4773 s, shuffle 46.73 -> 29.72 GB, spill 12.76 -> 9.44 GB, read 7.66 -> 8.87 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1297 -> 1376 s, shuffle 10.28 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.74 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -85,15 +85,18 @@ def partial_sums(rows: DataFrame) -> DataFrame:
 
 
 def hourly_funnel_from_sums(sums: DataFrame, advertisers: DataFrame, apps: DataFrame, campaigns: DataFrame,
-                            exp: Experiment = DEFAULT_EXPERIMENT) -> DataFrame:
-    """The hourly fact from partial sums of all its rows."""
+                            exp: Experiment = DEFAULT_EXPERIMENT, to_store: bool = False) -> DataFrame:
+    """The hourly fact from partial sums of all its rows; ``to_store`` as in
+    ``hourly_funnel_from_logs``."""
     revenue = F.col("customer_revenue_micros_d7")
     auctions = partial_sums(sums).select(
         *agg.STAGE_KEYS, *ADDITIVE,
         capped_micros(revenue, exp.revenue_cap_micros).alias("capped_customer_revenue_micros_d7"),
         squared_capped_units(revenue, exp.revenue_cap_micros).alias("squared_capped_customer_revenue_d7"))
-    summed = agg.with_hour_labels(agg.sum_by(auctions, agg.STAGE_KEYS, MEASURES))
-    return add_names(summed, advertisers, apps, campaigns).select(*FACT_COLUMNS)
+    summed = agg.sum_by(auctions, agg.STAGE_KEYS, MEASURES)
+    if to_store:
+        summed = by_partition(summed)
+    return add_names(agg.with_hour_labels(summed), advertisers, apps, campaigns).select(*FACT_COLUMNS)
 
 
 def add_names(df: DataFrame, advertisers: DataFrame, apps: DataFrame,

@@ -11,10 +11,11 @@ from conftest import assert_same_rows
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from adfunnel.config import DEFAULT_EXPERIMENT
 from adfunnel.plans import audits
-from adfunnel.plans.funnel import earliest_delivery, hourly_funnel
+from adfunnel.plans.funnel import earliest_delivery, hourly_funnel, hourly_funnel_from_sums, measured_rows, partial_sums, read_logs
 from adfunnel.sources.fact_store import HourlyFactTable
-from adfunnel.sources.tables import read_log
+from adfunnel.sources.tables import read_log, read_table
 from adfunnel.streaming import jobs
 
 LOGS = ["bid_log", "impression_log", "install_log", "app_event_log"]
@@ -95,6 +96,14 @@ def test_each_batch_reads_only_new_rows(spark, small_dir, work, monkeypatch):
     _equals_batch(spark, fact, small_dir)
 
 
+def test_summed_rows_are_moved_before_they_get_names(spark, small_dir):
+    sums = partial_sums(measured_rows(read_logs(spark, small_dir), DEFAULT_EXPERIMENT))
+    names = [read_table(spark, small_dir, name) for name in ("advertisers", "apps", "campaigns")]
+    plan = hourly_funnel_from_sums(sums, *names, to_store=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RebalancePartitions") == 1
+    assert plan.index("LeftOuter") < plan.index("RebalancePartitions")
+
+
 def test_streaming_impression_totals_and_late_events(spark, small_dir, work):
     landing = os.path.join(work, "landing_small")
     out_t, ck_t = os.path.join(work, "totals"), os.path.join(work, "ckpt_totals")
