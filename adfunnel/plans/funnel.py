streaming_hourly_funnel: sum only revenue by auction

Symptom: Refreshing the stored fact shuffled every stored sum twice, once by auction and once by its dimensions, and the run was stopped for using too much disk.
Evidence: The shuffle by auction moved 231 of 893 MB, although only revenue is capped by auction and 7 % of the stored sums have any.
Fix: Sums without revenue go straight to the sum by dimensions. They cannot change an auction's total, so the capped revenue stays the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1291 -> 1246 s, shuffle 9.89 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.69 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 5676 -> 4773 s, shuffle 46.73 -> 29.72 GB, spill 12.76 -> 9.44 GB, read 7.66 -> 8.87 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1297 -> 1376 s, shuffle 10.28 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.74 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -87,9 +87,13 @@ def partial_sums(rows: DataFrame) -> DataFrame:
 def hourly_funnel_from_sums(sums: DataFrame, advertisers: DataFrame, apps: DataFrame, campaigns: DataFrame,
                             exp: Experiment = DEFAULT_EXPERIMENT, to_store: bool = False) -> DataFrame:
     """The hourly fact from partial sums of all its rows; ``to_store`` as in
-    ``hourly_funnel_from_logs``."""
+    ``hourly_funnel_from_logs``.
+
+    Only revenue is capped by auction, and sums without revenue change no
+    auction's total. They are most of the rows, and skip the sum by auction."""
     revenue = F.col("customer_revenue_micros_d7")
-    auctions = partial_sums(sums).select(
+    with_revenue = partial_sums(sums.where((revenue != 0) | revenue.isNull()))
+    auctions = with_revenue.unionByName(sums.where(revenue == 0)).select(
         *agg.STAGE_KEYS, *ADDITIVE,
         capped_micros(revenue, exp.revenue_cap_micros).alias("capped_customer_revenue_micros_d7"),
         squared_capped_units(revenue, exp.revenue_cap_micros).alias("squared_capped_customer_revenue_d7"))

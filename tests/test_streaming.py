@@ -12,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from adfunnel.config import DEFAULT_EXPERIMENT
-from adfunnel.plans import audits
-from adfunnel.plans.funnel import earliest_delivery, hourly_funnel, hourly_funnel_from_sums, measured_rows, partial_sums, read_logs
+from adfunnel.plans import audits, funnel
+from adfunnel.plans.funnel import (earliest_delivery, hourly_funnel, hourly_funnel_from_logs, hourly_funnel_from_sums, measured_rows,
+                                   partial_sums, read_logs)
+from adfunnel.schemas import EVENT_PATHS
 from adfunnel.sources.fact_store import HourlyFactTable
 from adfunnel.sources.tables import read_log, read_table
 from adfunnel.streaming import jobs
@@ -104,6 +106,26 @@ def test_summed_rows_are_moved_before_they_get_names(spark, small_dir):
     assert plan.index("LeftOuter") < plan.index("RebalancePartitions")
 
 
+def test_only_revenue_is_summed_by_auction(spark, small_dir, monkeypatch):
+    """The cap holds for the whole revenue of an auction, however it is spread
+    over stored sums. Missing auctions and revenues are made up for the test."""
+    logs = read_logs(spark, small_dir)
+    logs["app_event_log"] = logs["app_event_log"].withColumns(
+        {f"{path}auction_id": F.when(F.col("event_id") % 3 > 0, F.col(f"{path}auction_id")) for path in EVENT_PATHS}
+        | {"customer_revenue_micros": F.when(F.col("event_id") % 5 > 0, F.col("customer_revenue_micros") * 50)})
+    revenue, part = F.col("customer_revenue_micros_d7"), F.col("part")
+    parts = partial_sums(measured_rows(logs, DEFAULT_EXPERIMENT)).withColumn("part", F.explode(F.array(*map(F.lit, range(3)))))
+    sums = parts.withColumns(
+        {m: F.when(part == 0, F.col(m)).otherwise(F.col(m) * 0) for m in funnel.ADDITIVE}
+        | {"customer_revenue_micros_d7": F.when(part == 0, revenue - 7).when(part == 1, revenue * 0 + 7).otherwise(revenue * 0)}).drop("part")
+    names = [read_table(spark, small_dir, name) for name in ("advertisers", "apps", "campaigns")]
+    summed = []
+    monkeypatch.setattr(funnel, "partial_sums", lambda rows: summed.append(rows) or partial_sums(rows))
+    want = hourly_funnel_from_logs(logs, *names)
+    assert_same_rows(hourly_funnel_from_sums(sums, *names), want.columns, want.collect())
+    assert summed[0].where(revenue != 0).count() > 0 and summed[0].where(revenue == 0).isEmpty()
+
+
 def test_streaming_impression_totals_and_late_events(spark, small_dir, work):
     landing = os.path.join(work, "landing_small")
     out_t, ck_t = os.path.join(work, "totals"), os.path.join(work, "ckpt_totals")
