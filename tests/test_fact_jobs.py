@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 
+from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
-from adfunnel.plans import fact_jobs
+from adfunnel.config import DEFAULT_EXPERIMENT
+from adfunnel.operators import stages
+from adfunnel.plans import fact_jobs, funnel
 from adfunnel.plans.funnel import hourly_funnel
 from adfunnel.schemas import TABLE_SCHEMAS
 from adfunnel.sources.fact_store import HourlyFactTable
@@ -74,6 +78,23 @@ def test_rerun_writes_only_the_fact(spark, small_dir, tmp_path, monkeypatch):
     assert plan.index("LeftOuter") < plan.index("RebalancePartitions")
 
 
+def test_labels_given_by_rules_are_moved_as_numbers(spark, small_dir, monkeypatch):
+    """Two arms may have one label. Missing values are made up for the test."""
+    exp = replace(DEFAULT_EXPERIMENT, no_arm_label="control")
+    logs = funnel.read_logs(spark, small_dir)
+    some = F.col("bid_id") % 4 > 0
+    logs["bid_log"] = logs["bid_log"].withColumns({c: F.when(some, F.col(c)) for c in (
+        "bid_request__non_personalized", "bid_request__device__geo__country", "creative__ad_format", stages.SPEND_GROUP_LONG)})
+    names = [read_table(spark, small_dir, name) for name in ("advertisers", "apps", "campaigns")]
+    moved = []
+    monkeypatch.setattr(funnel, "by_partition", lambda rows: moved.append(dict(rows.dtypes)) or rows)
+    stored = funnel.hourly_funnel_from_logs(logs, *names, exp, to_store=True)
+    want = funnel.hourly_funnel_from_logs(logs, *names, exp)
+    assert {moved[0][c] for c in stages.fixed_labels(exp)} == {"int"}
+    assert stored.dtypes == want.dtypes
+    assert_same_rows(stored, want.columns, want.collect())
+
+
 def test_backfill_resumes_without_duplicates(spark, small_dir):
     work = tempfile.mkdtemp(prefix="adfunnel-test-")
     one_shot = os.path.join(work, "one_shot")
