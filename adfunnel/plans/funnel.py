streaming_hourly_funnel: move stored sums with numbers for labels

Symptom: Refreshing the stored fact still shuffled about six times the size of the logs.
Evidence: What is left is three shuffles of every row, mostly text keys, two of them while stored sums become the fact.
Fix: Labels that fixed rules give travel as numbers through these two, as in the batch jobs. Stored sums keep their text, so running streams can go on.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1291 -> 1246 s, shuffle 9.89 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.69 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 5676 -> 4773 s, shuffle 46.73 -> 29.72 GB, spill 12.76 -> 9.44 GB, read 7.66 -> 8.87 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1297 -> 1376 s, shuffle 10.28 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.74 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -92,6 +92,7 @@ def hourly_funnel_from_sums(sums: DataFrame, advertisers: DataFrame, apps: DataF
 
     Only revenue is capped by auction, and sums without revenue change no
     auction's total. They are most of the rows, and skip the sum by auction."""
+    sums = stages.number_labels(sums, exp)
     revenue = F.col("customer_revenue_micros_d7")
     with_revenue = partial_sums(sums.where((revenue != 0) | revenue.isNull()))
     auctions = with_revenue.unionByName(sums.where(revenue == 0)).select(
@@ -101,7 +102,8 @@ def hourly_funnel_from_sums(sums: DataFrame, advertisers: DataFrame, apps: DataF
     summed = agg.sum_by(auctions, agg.STAGE_KEYS, MEASURES)
     if to_store:
         summed = by_partition(summed)
-    return add_names(agg.with_hour_labels(summed), advertisers, apps, campaigns).select(*FACT_COLUMNS)
+    labelled = agg.with_hour_labels(stages.restore_labels(summed, exp))
+    return add_names(labelled, advertisers, apps, campaigns).select(*FACT_COLUMNS)
 
 
 def add_names(df: DataFrame, advertisers: DataFrame, apps: DataFrame,

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from adfunnel.config import DEFAULT_EXPERIMENT
+from adfunnel.operators.stages import fixed_labels
 from adfunnel.plans import audits, funnel
 from adfunnel.plans.funnel import (earliest_delivery, hourly_funnel, hourly_funnel_from_logs, hourly_funnel_from_sums, measured_rows,
                                    partial_sums, read_logs)
@@ -106,6 +107,15 @@ def test_summed_rows_are_moved_before_they_get_names(spark, small_dir):
     assert plan.index("LeftOuter") < plan.index("RebalancePartitions")
 
 
+def test_stored_sums_are_moved_with_numbers_for_labels(spark, small_dir, monkeypatch):
+    sums = partial_sums(measured_rows(read_logs(spark, small_dir), DEFAULT_EXPERIMENT))
+    names = [read_table(spark, small_dir, name) for name in ("advertisers", "apps", "campaigns")]
+    moved = []
+    monkeypatch.setattr(funnel, "by_partition", lambda rows: moved.append(dict(rows.dtypes)) or rows)
+    assert hourly_funnel_from_sums(sums, *names, to_store=True).dtypes == hourly_funnel(spark, small_dir).dtypes
+    assert {moved[0][c] for c in fixed_labels(DEFAULT_EXPERIMENT)} == {"int"}
+
+
 def test_only_revenue_is_summed_by_auction(spark, small_dir, monkeypatch):
     """The cap holds for the whole revenue of an auction, however it is spread
     over stored sums. Missing auctions and revenues are made up for the test."""
